@@ -194,3 +194,189 @@ def encounter_lookup(spark: SparkSession, source_dir: str, encounter_id: int | N
             "encounter_id", "claim_date", "is_inpatient_flag"
         )
     return star_reports.encounter_lookup(fact, encounter_id)
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Full refresh of the star schema into a new folder; rows written per star table."""
+    from carestar.plans.warehouse import build_warehouse as build
+    from carestar.session import fresh_path
+
+    _, counts = build(_src(spark, source_dir), fresh_path(spark, "warehouse"), as_of)
+    return counts
+
+
+def _stored_star(spark: SparkSession, source_dir: str, name: str):
+    from carestar.plans.warehouse import write_star
+    from carestar.session import fresh_path
+
+    return write_star(_src(spark, source_dir), fresh_path(spark, name))
+
+
+def fact_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and store the encounter fact (month-partitioned); returns the stored rows."""
+    from carestar.plans.warehouse import store_fact
+    from carestar.session import fresh_path
+
+    s = _src(spark, source_dir)
+    return store_fact(s, fresh_path(spark, "fact"), build_dimensions(s))
+
+
+def _stored_bridge(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from carestar.plans.star import build_bridges
+    from carestar.plans.warehouse import store_fact
+    from carestar.sources.sinks import full_refresh, read_star_table
+
+    s = _src(spark, source_dir)
+    path = fresh_path_for(spark, name)
+    d = build_dimensions(s)
+    fact = store_fact(s, path, d)
+    full_refresh(build_bridges(s, fact, d)[name], f"{path}/{name}")
+    return read_star_table(spark, path, name)
+
+
+def fresh_path_for(spark: SparkSession, name: str) -> str:
+    from carestar.session import fresh_path
+
+    return fresh_path(spark, name)
+
+
+def bridge_encounter_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact, then load and store the diagnosis bridge from its keys."""
+    return _stored_bridge(spark, source_dir, "bridge_encounter_diagnoses")
+
+
+def bridge_encounter_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact, then load and store the procedure bridge from its keys."""
+    return _stored_bridge(spark, source_dir, "bridge_encounter_procedures")
+
+
+def month_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact partitioned by encounter month; returns id, date and partition value."""
+    from carestar.plans.warehouse import store_fact
+    from carestar.sources.sinks import MONTH, read_month_partitioned_fact
+
+    s = _src(spark, source_dir)
+    path = fresh_path_for(spark, "fact_by_month")
+    store_fact(s, path, build_dimensions(s))
+    stored = read_month_partitioned_fact(spark, f"{path}/fact_encounters")
+    return stored.select("encounter_id", "encounter_date", MONTH)
+
+
+def encounters_in_range(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = dt.date(2025, 1, 1),
+    end: dt.date = dt.date(2025, 3, 31),
+) -> DataFrame:
+    """Fact rows dated in [start, end], read from the stored month partitions that overlap."""
+    from carestar.plans.warehouse import store_fact
+    from carestar.sources.sinks import read_month_partitioned_fact
+
+    s = _src(spark, source_dir)
+    path = fresh_path_for(spark, "fact_by_month")
+    store_fact(s, path, build_dimensions(s))
+    stored = read_month_partitioned_fact(spark, f"{path}/fact_encounters")
+    return star_reports.encounters_in_range(stored, start, end)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def check_unique_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+    from carestar.schemas import SOURCE_TABLES
+
+    s = _src(spark, source_dir)
+    return checks.check_unique({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_UNIQUE)
+
+
+def check_foreign_keys_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+    from carestar.schemas import SOURCE_TABLES
+
+    s = _src(spark, source_dir)
+    return checks.check_foreign_keys({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_FOREIGN_KEYS)
+
+
+def check_unique_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star tables into a new folder and report duplicate or NULL keys."""
+    from carestar.plans import checks
+
+    star = _stored_star(spark, source_dir, "star_check")
+    return checks.check_unique(star.tables(), checks.STAR_UNIQUE, nulls_once=True)
+
+
+def check_foreign_keys_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star tables into a new folder and count orphan keys per foreign key."""
+    from carestar.plans import checks
+
+    star = _stored_star(spark, source_dir, "star_check")
+    return checks.check_foreign_keys(star.tables(), checks.STAR_FOREIGN_KEYS)
+
+
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+
+    s = _src(spark, source_dir)
+    m = star_from_sources(s)
+    return checks.reconcile_revenue(
+        oltp.revenue_by_month_oltp(s.billing, s.encounters, s.providers, s.specialties),
+        star_reports.revenue_by_month_star(m.fact_encounters, m.dim_specialty),
+    )
+
+
+def revenue_month_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+
+    s = _src(spark, source_dir)
+    m = star_from_sources(s)
+    return checks.revenue_month_shift(
+        oltp.revenue_by_month_oltp(s.billing, s.encounters, s.providers, s.specialties),
+        star_reports.revenue_by_month_star_with_year(m.fact_encounters, m.dim_specialty),
+    )
+
+
+def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+
+    s = _src(spark, source_dir)
+    return checks.fact_drop_audit(
+        s.encounters, s.patients, s.providers,
+        dims.dim_provider(s.providers, s.specialties, s.departments), s.specialties,
+        s.departments,
+    )
+
+
+def model_parity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from carestar.plans import checks
+
+    s = _src(spark, source_dir)
+    m = star_from_sources(s)
+    f = m.fact_encounters
+    pairs = [
+        ("encounter_count",
+         oltp.monthly_encounters_oltp(s.encounters, s.providers, s.specialties), "total_encounters",
+         star_reports.monthly_encounters_star(f, m.dim_specialty, m.dim_encounter_type),
+         "total_encounters"),
+        ("pair_count",
+         oltp.diagnosis_procedure_pairs_oltp(
+             s.encounters, s.encounter_diagnoses, s.encounter_procedures, s.diagnosis_codes,
+             s.procedure_codes),
+         "Number_of_visits_with_this_pair",
+         star_reports.diagnosis_procedure_pairs_star(
+             m.bridge_encounter_diagnoses, m.bridge_encounter_procedures, m.dim_diagnosis,
+             m.dim_procedure),
+         "overlap_count"),
+        ("revenue",
+         oltp.revenue_by_month_oltp(s.billing, s.encounters, s.providers, s.specialties),
+         "total_revenue", star_reports.revenue_by_month_star(f, m.dim_specialty), "total_revenue"),
+        ("index_admissions",
+         oltp.readmission_rate_oltp(s.encounters, s.providers, s.specialties), "index_admissions",
+         star_reports.readmission_rate_star(f, m.dim_specialty), "index_admissions"),
+        ("diagnosis_links", f, "diagnosis_count", m.bridge_encounter_diagnoses, None),
+        ("procedure_links", f, "procedure_count", m.bridge_encounter_procedures, None),
+    ]
+    return checks.model_parity_checks(pairs)
