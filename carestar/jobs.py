@@ -380,3 +380,94 @@ def model_parity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         ("procedure_links", f, "procedure_count", m.bridge_encounter_procedures, None),
     ]
     return checks.model_parity_checks(pairs)
+
+
+# ---------------------------------------------------------------- ingest, SCD, incremental
+
+
+def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed ingest of the eleven raw tables into clean and quarantine tables; counts per table."""
+    from carestar.session import fresh_path
+    from carestar.sources.ingest import ingest_source_tables as ingest
+
+    return ingest(spark, source_dir, fresh_path(spark, "ingest"))
+
+
+PATIENT_ATTRS = ["first_name", "last_name", "date_of_birth", "gender", "mrn"]
+
+
+def scd1_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Apply the patient change feed to dim_patient: overwrite, insert, keep keys; stored."""
+    from carestar.plans.patients import upsert_patient_dimension
+    from carestar.session import fresh_path
+    from carestar.sources.sinks import read_star_table
+
+    s = _src(spark, source_dir)
+    root = fresh_path(spark, "dim_patient")
+    initial = f"{root}/v0"
+    dims.dim_patient(s.patients, as_of).write.mode("overwrite").parquet(f"{initial}/dim_patient")
+    current = read_star_table(spark, initial, "dim_patient")
+    updated = upsert_patient_dimension(current, s.patient_updates, as_of)
+    updated.write.mode("overwrite").parquet(f"{root}/v1/dim_patient")
+    return read_star_table(spark, f"{root}/v1", "dim_patient")
+
+
+def scd2_patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of patient attributes from the snapshot and the change feed; stored."""
+    from carestar.operators.scd import scd2_history
+    from carestar.session import fresh_path
+
+    s = _src(spark, source_dir)
+    path = fresh_path(spark, "patient_history")
+    scd2_history(s.patients, s.patient_updates, key="patient_id", attrs=PATIENT_ATTRS).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def _median_encounter_id(s: SourceTables):
+    from carestar.operators.keys import lower_median
+
+    return lower_median(s.encounters, "encounter_id")
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+    """Append encounters dated after the high-water mark of a prior load (ids <= k)."""
+    from carestar.plans.incremental import incremental_fact_load as load
+    from carestar.plans.incremental import write_watermark
+    from carestar.plans.warehouse import write_star
+    from carestar.session import fresh_path
+
+    s = _src(spark, source_dir)
+    k = _median_encounter_id(s) if k is None else k
+    prior_encounters = s.encounters.where(F.col("encounter_id") <= F.lit(k))
+    path = fresh_path(spark, "warehouse_incremental")
+    write_star(s.with_tables(encounters=prior_encounters), path)
+    hwm = prior_encounters.agg(F.max("encounter_date").alias("m")).first()["m"]
+    write_watermark(spark, f"{path}/fact_encounters", hwm)
+    return load(s, path)
+
+
+def lookback_fact_refresh(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+    """Refresh a prior load (ids <= k with their claims and links) month by month."""
+    from carestar.plans.incremental import lookback_fact_refresh as refresh
+    from carestar.plans.warehouse import write_star
+    from carestar.session import fresh_path
+
+    s = _src(spark, source_dir)
+    k = _median_encounter_id(s) if k is None else k
+    prior_encounters = s.encounters.where(F.col("encounter_id") <= F.lit(k))
+    ids = prior_encounters.select("encounter_id")
+    prior = s.with_tables(
+        encounters=prior_encounters,
+        billing=s.billing.join(ids, "encounter_id", "left_semi"),
+        encounter_diagnoses=s.encounter_diagnoses.join(ids, "encounter_id", "left_semi"),
+        encounter_procedures=s.encounter_procedures.join(ids, "encounter_id", "left_semi"),
+    )
+    path = fresh_path(spark, "warehouse_lookback")
+    write_star(prior, path)
+    return refresh(s, path).select(
+        "encounter_key", "encounter_id", "date_key", "length_of_stay", "total_claim_amount",
+        "total_allowed_amount", "diagnosis_count", "procedure_count", "is_inpatient_flag",
+        "encounter_date", "discharge_date", "claim_date",
+    )

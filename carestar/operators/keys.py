@@ -96,3 +96,14 @@ def assign_surrogate_keys(
         .drop("_key_bucket", "_offset")
     )
     return keyed.select(key_name, *[c for c in df.columns if c != key_name])
+
+
+def lower_median(df: DataFrame, column: str):
+    """The lower middle value of ``column`` (exact), found by ranking, not by collecting.
+
+    Ranks come from ``assign_surrogate_keys``; only the one chosen value reaches the driver.
+    """
+    ranked = assign_surrogate_keys(df.select(column).where(F.col(column).isNotNull()), column, "_rank")
+    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    row = ranked.join(F.broadcast(n), F.col("_rank") == F.floor((F.col("_n") + 1) / 2)).first()
+    return None if row is None else row[column]

@@ -53,3 +53,9 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def with_tables(self, **frames: DataFrame) -> "SourceTables":
+        """A copy whose named tables are replaced by the given frames."""
+        out = SourceTables(self.spark, self.source_dir)
+        out._cache = {**self._cache, **frames}
+        return out
