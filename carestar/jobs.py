@@ -471,3 +471,95 @@ def lookback_fact_refresh(spark: SparkSession, source_dir: str, k: int | None =
         "total_allowed_amount", "diagnosis_count", "procedure_count", "is_inpatient_flag",
         "encounter_date", "discharge_date", "claim_date",
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None):
+    """The source table file as a file stream (a landing folder works the same way)."""
+    from carestar.streaming.jobs import read_stream
+
+    return read_stream(spark, f"{source_dir.rstrip('/')}/{table}.parquet*", table, max_files)
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from carestar.session import fresh_path
+
+    root = fresh_path(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_claim_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream claims into a clean table, one copy per billing_id; returns the table."""
+    from carestar.schemas import SOURCE_SCHEMAS
+    from carestar.streaming.jobs import claim_dedup
+
+    target, ckpt = _stream_paths(spark, "claims_clean")
+    claim_dedup(_table_stream(spark, source_dir, "billing"), target, ckpt)
+    return spark.read.schema(SOURCE_SCHEMAS["billing"]).parquet(target)
+
+
+def stream_paid_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream claims into paid revenue per claim month and specialty; returns the table."""
+    from carestar.streaming.jobs import paid_revenue
+
+    s = _src(spark, source_dir)
+    target, ckpt = _stream_paths(spark, "paid_revenue")
+    paid_revenue(_table_stream(spark, source_dir, "billing"), s.encounters, s.providers,
+                 s.specialties, target, ckpt)
+    return spark.read.parquet(target).select("month", "specialty_name", "total_revenue")
+
+
+def stream_monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream encounters into monthly counts and distinct patients; returns the report."""
+    from carestar.streaming.jobs import monthly_encounters, monthly_result
+
+    s = _src(spark, source_dir)
+    target, ckpt = _stream_paths(spark, "monthly_encounters")
+    monthly_encounters(_table_stream(spark, source_dir, "encounters"), s.providers,
+                       s.specialties, target, ckpt)
+    return monthly_result(spark, target)
+
+
+def stream_readmission_rate(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Stream encounters into stays and return pairs; returns the current rate per specialty."""
+    from carestar.streaming.jobs import readmission_result, readmissions
+
+    s = _src(spark, source_dir)
+    target, ckpt = _stream_paths(spark, "readmissions")
+    readmissions(_table_stream(spark, source_dir, "encounters"),
+                 _table_stream(spark, source_dir, "encounters"), s.providers, s.specialties,
+                 target, ckpt, days)
+    return readmission_result(spark, target)
+
+
+def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream encounters into the month-partitioned fact; returns the stored fact."""
+    from carestar.sources.sinks import read_month_partitioned_fact
+    from carestar.streaming.warehouse import fact_append, prepare_fact_target
+
+    s = _src(spark, source_dir)
+    root, ckpt = _stream_paths(spark, "fact_stream")
+    prepare_fact_target(s, root)
+    fact_append(_table_stream(spark, source_dir, "encounters"), s, root, ckpt)
+    return read_month_partitioned_fact(spark, f"{root}/fact_encounters").select(
+        "encounter_key", "encounter_id", "date_key", "length_of_stay", "total_claim_amount",
+        "total_allowed_amount", "diagnosis_count", "procedure_count", "is_inpatient_flag",
+        "encounter_date", "discharge_date", "claim_date",
+    )
+
+
+def stream_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Stream the patient change feed into the patient dimension; returns its current version."""
+    from carestar.streaming.warehouse import (
+        current_patient_dimension,
+        patient_upsert,
+        start_patient_dimension,
+    )
+
+    s = _src(spark, source_dir)
+    root, ckpt = _stream_paths(spark, "dim_patient_stream")
+    start_patient_dimension(dims.dim_patient(s.patients, as_of), root)
+    patient_upsert(_table_stream(spark, source_dir, "patient_updates"), root, ckpt, as_of)
+    return current_patient_dimension(spark, root)
