@@ -563,3 +563,15 @@ def stream_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date =
     start_patient_dimension(dims.dim_patient(s.patients, as_of), root)
     patient_upsert(_table_stream(spark, source_dir, "patient_updates"), root, ckpt, as_of)
     return current_patient_dimension(spark, root)
+
+
+def batch_append(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
+    """Append the claims to a new target in 1,000-row batches (resumable); returns the target."""
+    from carestar.schemas import SOURCE_SCHEMAS
+    from carestar.session import fresh_path
+    from carestar.sources.batches import batch_append as append
+    from carestar.sources.tables import read_table
+
+    target = fresh_path(spark, "claims_batched")
+    append(read_table(spark, source_dir, "billing"), target, batch_size)
+    return spark.read.parquet(target).select(*SOURCE_SCHEMAS["billing"].fieldNames())
