@@ -22,21 +22,33 @@ _QUANTILE_TYPES = (
 )
 
 
-def _bucket_expr(key: Column, bounds: list, dtype: T.DataType) -> Column:
+def _sql_literal(value, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(dtype, T.TimestampType):
+        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
+    return f"CAST({value!r} AS {dtype.simpleString()})"
+
+
+def _bucket_expr(key: str, bounds: list, dtype: T.DataType) -> Column:
     """Bucket number of ``key`` among sorted ``bounds`` as a balanced CASE tree.
 
     Bucket i holds bounds[i-1] <= key < bounds[i]; NULL keys go to bucket -1 so that
-    they sort first. The tree has depth log2(len(bounds)).
+    they sort first. The tree has depth log2(len(bounds)) and is sent as one SQL
+    expression.
     """
+    lits = [_sql_literal(b, dtype) for b in bounds]
+    ref = f"`{key}`"
 
-    def tree(lo: int, hi: int) -> Column:
+    def tree(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        bound = F.lit(bounds[mid]).cast(dtype)
-        return F.when(key < bound, tree(lo, mid)).otherwise(tree(mid + 1, hi))
+        return f"CASE WHEN {ref} < {lits[mid]} THEN {tree(lo, mid)} ELSE {tree(mid + 1, hi)} END"
 
-    return F.when(key.isNull(), F.lit(-1)).otherwise(tree(0, len(bounds)))
+    return F.expr(f"CASE WHEN {ref} IS NULL THEN -1 ELSE {tree(0, len(bounds))} END")
 
 
 def key_buckets(
@@ -59,7 +71,7 @@ def key_buckets(
     bounds = sorted({b for b in (row["q"] or []) if b is not None})
     if not bounds:
         return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    return _bucket_expr(key, bounds, dtype)
+    return _bucket_expr(order_by, bounds, dtype)
 
 
 def assign_surrogate_keys(

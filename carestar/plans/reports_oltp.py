@@ -22,6 +22,29 @@ def provider_specialty(providers: DataFrame, specialties: DataFrame) -> DataFram
     ).select("provider_id", "specialty_name")
 
 
+def with_specialty(df: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
+    """``df`` (with provider_id) joined to its provider's specialty_name; misses dropped.
+
+    Written as two joins from ``df`` rather than a nested lookup, so the two small
+    sides are broadcast concurrently instead of one after the other.
+    """
+    return (
+        df.join(providers.select("provider_id", "specialty_id"), "provider_id")
+        .join(F.broadcast(specialties.select("specialty_id", "specialty_name")), "specialty_id")
+        .drop("specialty_id")
+    )
+
+
+def sort_bounded(df: DataFrame, *order) -> DataFrame:
+    """Total order of a report whose size is bounded by code lists, not by data volume.
+
+    Aggregated reports have at most (months x specialties x types) or (diagnosis codes
+    x procedure codes) rows, so one sorted partition replaces range partitioning and
+    its sampling pass.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def monthly_encounters_oltp(
     encounters: DataFrame, providers: DataFrame, specialties: DataFrame
 ) -> DataFrame:
@@ -31,7 +54,7 @@ def monthly_encounters_oltp(
     exactly as stored and NULL is its own group.
     """
     return (
-        encounters.join(provider_specialty(providers, specialties), "provider_id")
+        with_specialty(encounters, providers, specialties)
         .groupBy(
             year_month("encounter_date").alias("month"), "specialty_name", "encounter_type"
         )
@@ -39,7 +62,10 @@ def monthly_encounters_oltp(
             F.count(F.lit(1)).alias("total_encounters"),
             F.count_distinct("patient_id").alias("unique_patients"),
         )
-        .orderBy(F.col("month").asc(), F.col("specialty_name").desc(), F.col("encounter_type").asc())
+        .transform(
+            sort_bounded, F.col("month").asc(), F.col("specialty_name").desc(),
+            F.col("encounter_type").asc(),
+        )
     )
 
 
@@ -53,7 +79,7 @@ def approx_monthly_encounters_oltp(
     aggregate never holds a group's patient ids.
     """
     return (
-        encounters.join(provider_specialty(providers, specialties), "provider_id")
+        with_specialty(encounters, providers, specialties)
         .groupBy(
             year_month("encounter_date").alias("month"), "specialty_name", "encounter_type"
         )
@@ -63,7 +89,10 @@ def approx_monthly_encounters_oltp(
             .cast("double")
             .alias("approx_unique_patients"),
         )
-        .orderBy(F.col("month").asc(), F.col("specialty_name").desc(), F.col("encounter_type").asc())
+        .transform(
+            sort_bounded, F.col("month").asc(), F.col("specialty_name").desc(),
+            F.col("encounter_type").asc(),
+        )
     )
 
 
@@ -88,16 +117,17 @@ def diagnosis_procedure_pairs_oltp(
     )
     return code_pair_counts(
         dx, px, "encounter_id", "icd10_code", "cpt_code", "Number_of_visits_with_this_pair"
-    ).orderBy(F.col("Number_of_visits_with_this_pair").desc(), "icd10_code", "cpt_code")
+    ).transform(
+        sort_bounded, F.col("Number_of_visits_with_this_pair").desc(), "icd10_code", "cpt_code"
+    )
 
 
 def index_stays_oltp(
     encounters: DataFrame, providers: DataFrame, specialties: DataFrame, inpatient: str = INPATIENT
 ) -> DataFrame:
     """Inpatient encounters whose provider and provider's specialty are known."""
-    return encounters.where(F.col("encounter_type") == F.lit(inpatient)).join(
-        provider_specialty(providers, specialties), "provider_id"
-    )
+    stays = encounters.where(F.col("encounter_type") == F.lit(inpatient))
+    return with_specialty(stays, providers, specialties)
 
 
 def readmission_rate(
@@ -134,7 +164,7 @@ def readmission_rate(
             "readmission_rate",
             (F.col("readmissions") / F.col("index_admissions")) * F.lit(100.0),
         )
-        .orderBy(F.col("readmission_rate").desc(), "specialty_name")
+        .transform(sort_bounded, F.col("readmission_rate").desc(), "specialty_name")
     )
 
 
@@ -201,12 +231,12 @@ def revenue_by_month_oltp(
         .groupBy("encounter_id", year_month("claim_date").alias("month"))
         .agg(F.sum("allowed_amount").alias("_allowed"))
     )
+    located = per_encounter.join(encounters.select("encounter_id", "provider_id"), "encounter_id")
     return (
-        per_encounter.join(encounters.select("encounter_id", "provider_id"), "encounter_id")
-        .join(provider_specialty(providers, specialties), "provider_id")
+        with_specialty(located, providers, specialties)
         .groupBy("month", "specialty_name")
         .agg(F.sum("_allowed").cast("decimal(22,2)").alias("total_revenue"))
-        .orderBy(F.col("month").asc(), F.col("total_revenue").desc(), "specialty_name")
+        .transform(sort_bounded, F.col("month").asc(), F.col("total_revenue").desc(), "specialty_name")
     )
 
 

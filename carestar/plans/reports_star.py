@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carestar.functions.columns import month_name, year_month
 from carestar.operators.intervals import stay_return_pairs
 from carestar.operators.pairs import code_pair_counts
-from carestar.plans.reports_oltp import readmission_rate
+from carestar.plans.reports_oltp import readmission_rate, sort_bounded
 
 
 def _with_labels(fact: DataFrame, dim_specialty: DataFrame, dim_encounter_type: DataFrame | None):
@@ -44,7 +44,7 @@ def monthly_encounters_star_with_year(
             F.count(F.lit(1)).alias("total_encounters"),
             F.count_distinct("patient_key").alias("unique_patients"),
         )
-        .orderBy("year", "month", "specialty_name", "encounter_type_name")
+        .transform(sort_bounded, "year", "month", "specialty_name", "encounter_type_name")
     )
 
 
@@ -79,7 +79,7 @@ def monthly_encounters_calendar(
             F.count(F.lit(1)).alias("total_encounters"),
             F.count_distinct("patient_key").alias("unique_patients"),
         )
-        .orderBy("year", "month", "specialty_name", "encounter_type_name")
+        .transform(sort_bounded, "year", "month", "specialty_name", "encounter_type_name")
         .select(
             "month_name", "specialty_name", "encounter_type_name", "total_encounters",
             "unique_patients",
@@ -106,7 +106,7 @@ def diagnosis_procedure_pairs_star(
     dx, px = _bridge_codes(bridge_dx, bridge_px, dim_diagnosis, dim_procedure)
     return code_pair_counts(
         dx, px, "encounter_key", "icd10_code", "cpt_code", "overlap_count"
-    ).orderBy(F.col("overlap_count").desc(), "icd10_code", "cpt_code")
+    ).transform(sort_bounded, F.col("overlap_count").desc(), "icd10_code", "cpt_code")
 
 
 def primary_diagnosis_procedure_pairs(
@@ -169,7 +169,7 @@ def revenue_by_month_star_with_year(fact: DataFrame, dim_specialty: DataFrame) -
             "specialty_name",
         )
         .agg(F.sum("total_allowed_amount").alias("total_revenue"))
-        .orderBy("year", "month", F.col("total_revenue").desc(), "specialty_name")
+        .transform(sort_bounded, "year", "month", F.col("total_revenue").desc(), "specialty_name")
     )
 
 
