@@ -51,27 +51,11 @@ def _bucket_expr(key: str, bounds: list, dtype: T.DataType) -> Column:
     return F.expr(f"CASE WHEN {ref} IS NULL THEN -1 ELSE {tree(0, len(bounds))} END")
 
 
-def key_buckets(
-    df: DataFrame, order_by: str, buckets: int | None = None, bounds_from: DataFrame | None = None
-) -> Column:
-    """A column expression assigning each row of ``df`` to an ordered bucket of ``order_by``.
-
-    Bounds are approximate quantiles of ``order_by`` taken from ``bounds_from`` (default
-    ``df``); a cheaper frame with a similar key distribution may be passed.
-    """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dtype = df.schema[order_by].dataType
-    key = F.col(order_by)
-    if n <= 1 or not isinstance(dtype, _QUANTILE_TYPES):
-        return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    source = bounds_from if bounds_from is not None else df
-    probs = [i / n for i in range(1, n)]
+def bucket_bounds(source: DataFrame, order_by: str, buckets: int) -> list:
+    """``buckets - 1`` approximate quantiles of ``order_by`` (a fixed number of values)."""
+    probs = [i / buckets for i in range(1, buckets)]
     row = source.agg(F.percentile_approx(F.col(order_by), probs, 10000).alias("q")).first()
-    bounds = sorted({b for b in (row["q"] or []) if b is not None})
-    if not bounds:
-        return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    return _bucket_expr(order_by, bounds, dtype)
+    return sorted({b for b in (row["q"] or []) if b is not None})
 
 
 def assign_surrogate_keys(
@@ -79,35 +63,42 @@ def assign_surrogate_keys(
     order_by: str,
     key_name: str,
     *,
-    start: int | Column = 1,
+    start: int = 1,
     buckets: int | None = None,
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_name``: the rank of each row in ascending ``order_by`` order, from ``start``.
 
     ``order_by`` must be unique across rows (a natural key) for the keys to be
-    repeatable; NULL sorts first. ``start`` may be a literal or a one-row scalar column
-    such as a stored maximum plus one. The key column is placed first.
+    repeatable; NULL sorts first. The key column is placed first.
+
+    ``buckets=1`` is for fixed-size reference tables (code lists): one ordered window,
+    no bucketing. Otherwise bucket bounds are quantiles of ``order_by`` taken from
+    ``bounds_from`` (default ``df``; pass the raw id column of a source table to avoid
+    evaluating an expensive plan for them), bucket sizes are counted (one row per
+    bucket reaches the driver), and their running sums become a literal offset array,
+    so the only shuffle left in the plan is the per-bucket window.
     """
-    bucket = key_buckets(df, order_by, buckets, bounds_from)
-    tagged = df.withColumn("_key_bucket", bucket)
-    counts = tagged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # The counts table has at most `buckets` + 1 rows, so this window is tiny.
-    running = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_key_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy("_key_bucket").orderBy(F.col(order_by).asc_nulls_first())
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    keyed = (
-        tagged.join(F.broadcast(offsets), "_key_bucket")
-        .withColumn(
-            key_name,
-            (start_col - 1 + F.col("_offset") + F.row_number().over(within)).cast("long"),
-        )
-        .drop("_key_bucket", "_offset")
+    spark = df.sparkSession
+    columns = [c for c in df.columns if c != key_name]
+    key = F.col(order_by).asc_nulls_first()
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dtype = df.schema[order_by].dataType
+    if n <= 1 or not isinstance(dtype, _QUANTILE_TYPES):
+        rank = F.row_number().over(Window.orderBy(key))
+        return df.select((F.lit(start - 1) + rank).cast("long").alias(key_name), *columns)
+    bounds = bucket_bounds(bounds_from if bounds_from is not None else df, order_by, n)
+    tagged = df.withColumn("_key_bucket", _bucket_expr(order_by, bounds, dtype))
+    counts = dict(tagged.groupBy("_key_bucket").count().collect())
+    offsets, total = [], start - 1
+    for b in range(-1, len(bounds) + 1):
+        offsets.append(total)
+        total += counts.get(b, 0)
+    offset = F.expr(f"element_at(array({', '.join(map(str, offsets))}), _key_bucket + 2)")
+    within = Window.partitionBy("_key_bucket").orderBy(key)
+    return tagged.select(
+        (offset + F.row_number().over(within)).cast("long").alias(key_name), *columns
     )
-    return keyed.select(key_name, *[c for c in df.columns if c != key_name])
 
 
 def lower_median(df: DataFrame, column: str):

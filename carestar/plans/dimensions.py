@@ -81,7 +81,9 @@ def dim_provider(providers: DataFrame, specialties: DataFrame, departments: Data
             "department_name",
         )
     )
-    return assign_surrogate_keys(rows, "provider_id", "provider_key")
+    return assign_surrogate_keys(
+        rows, "provider_id", "provider_key", bounds_from=providers.select("provider_id")
+    )
 
 
 def dim_date(encounters: DataFrame, encounter_procedures: DataFrame) -> DataFrame:

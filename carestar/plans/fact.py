@@ -143,7 +143,10 @@ def bridge_encounter_diagnoses(
     rows = encounter_diagnoses.join(fact_keys, "encounter_id").join(
         F.broadcast(dim_diagnosis.select("diagnosis_id", "diagnosis_key")), "diagnosis_id"
     )
-    keyed = assign_surrogate_keys(rows, "encounter_diagnosis_id", "bridge_id")
+    keyed = assign_surrogate_keys(
+        rows, "encounter_diagnosis_id", "bridge_id",
+        bounds_from=encounter_diagnoses.select("encounter_diagnosis_id"),
+    )
     return keyed.select(
         "bridge_id", "encounter_diagnosis_id", "encounter_id", "diagnosis_id",
         "encounter_key", "diagnosis_key", "diagnosis_sequence",
@@ -157,7 +160,10 @@ def bridge_encounter_procedures(
     rows = encounter_procedures.join(fact_keys, "encounter_id").join(
         F.broadcast(dim_procedure.select("procedure_id", "procedure_key")), "procedure_id"
     )
-    keyed = assign_surrogate_keys(rows, "encounter_procedure_id", "bridge_id")
+    keyed = assign_surrogate_keys(
+        rows, "encounter_procedure_id", "bridge_id",
+        bounds_from=encounter_procedures.select("encounter_procedure_id"),
+    )
     return keyed.select(
         "bridge_id", "encounter_procedure_id", "encounter_id", "procedure_id",
         "encounter_key", "procedure_key", date_key("procedure_date").alias("procedure_date_key"),

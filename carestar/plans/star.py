@@ -65,15 +65,51 @@ def build_bridges(
     }
 
 
-def star_from_sources(src: SourceTables, as_of: dt.date = dims.DEFAULT_AS_OF) -> StarModel:
-    """The whole star model as lazy plans over the source tables (nothing is written).
+class LazyStar:
+    """The star model as plans over the source tables, each built on first use."""
+
+    _DIMS = {
+        "dim_date": lambda s, a: dims.dim_date(s.encounters, s.encounter_procedures),
+        "dim_patient": lambda s, a: dims.dim_patient(s.patients, a),
+        "dim_specialty": lambda s, a: dims.dim_specialty(s.specialties),
+        "dim_department": lambda s, a: dims.dim_department(s.departments),
+        "dim_encounter_type": lambda s, a: dims.dim_encounter_type(s.encounters),
+        "dim_diagnosis": lambda s, a: dims.dim_diagnosis(s.diagnosis_codes),
+        "dim_procedure": lambda s, a: dims.dim_procedure(s.procedure_codes),
+        "dim_provider": lambda s, a: dims.dim_provider(s.providers, s.specialties, s.departments),
+    }
+
+    def __init__(self, src: SourceTables, as_of: dt.date):
+        self._src, self._as_of, self._built = src, as_of, {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name not in self._built:
+            if name in self._DIMS:
+                self._built[name] = self._DIMS[name](self._src, self._as_of)
+            elif name == "fact_encounters":
+                needed = ["dim_patient", "dim_provider", "dim_specialty", "dim_department",
+                          "dim_encounter_type"]
+                self._built[name] = build_fact(self._src, {d: getattr(self, d) for d in needed})
+            elif name.startswith("bridge_"):
+                d = {"dim_diagnosis": self.dim_diagnosis, "dim_procedure": self.dim_procedure}
+                self._built.update(build_bridges(self._src, self.fact_encounters, d))
+            else:
+                raise AttributeError(name)
+        return self._built[name]
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in STAR_SCHEMAS}
+
+
+def star_from_sources(src: SourceTables, as_of: dt.date = dims.DEFAULT_AS_OF) -> LazyStar:
+    """The star model as lazy plans over the source tables (nothing is written).
 
     Suited to one-off questions; a scheduled workload builds and stores the model once
-    with ``build_warehouse`` and reads it with ``read_star``.
+    with ``build_warehouse`` and reads it with ``read_built_star``.
     """
-    d = build_dimensions(src, as_of)
-    fact = build_fact(src, d)
-    return StarModel(**d, fact_encounters=fact, **build_bridges(src, fact, d))
+    return LazyStar(src, as_of)
 
 
 def read_star(spark: SparkSession, path: str) -> StarModel:
