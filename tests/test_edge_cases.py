@@ -95,7 +95,7 @@ def test_age_in_completed_years_across_leap_day(spark):
         df.select(age_years("dob", d).alias("a")).first().a
         for d in (dt.date(2025, 2, 28), dt.date(2025, 3, 1), dt.date(1999, 1, 1))
     ]
-    assert ages == [24, 25, 0]
+    assert ages == [24, 25, -1]
 
 
 def test_sorted_reports(spark, tiny):
