@@ -68,6 +68,7 @@ def scd2_history(
     key: str,
     attrs: list[str],
     order: tuple[str, str] = ("updated_at", "update_id"),
+    bucket_format: str = "yyyyMM",
 ) -> DataFrame:
     """Dated versions of each key from a snapshot (version 1, valid_from NULL) and updates.
 
@@ -75,24 +76,56 @@ def scd2_history(
     a new version when any attribute differs from the current version (NULL equals
     NULL), otherwise it changes nothing; the current version always carries the
     latest event's attributes, so comparing each event with the previous one is enough.
+
+    A key's events are ordered within time buckets (``bucket_format`` of the update
+    time, monthly by default), never all at once: one small summary row per
+    (key, bucket) carries the last state into the next bucket, the version-number
+    offset and the first new version of the next bucket. A key with a huge number of
+    updates is therefore spread over many window partitions.
     """
     t, u = order
+    state = F.struct(*[F.col(a) for a in attrs])
     events = snapshot.select(
         key, *attrs, F.lit(None).cast("timestamp_ntz").alias(t), F.lit(None).cast("long").alias(u)
     ).unionByName(updates.select(key, *attrs, t, u).dropDuplicates([u]))
-    w = Window.partitionBy(key).orderBy(F.col(t).asc_nulls_first(), F.col(u).asc_nulls_first())
-    same_as_previous = None
+    events = events.withColumn(
+        "_b", F.coalesce(F.date_format(t, bucket_format).cast("long"), F.lit(-1))
+    )
+    within = Window.partitionBy(key, "_b").orderBy(F.col(t).asc_nulls_first(), F.col(u).asc_nulls_first())
+    across = Window.partitionBy(key).orderBy("_b")
+
+    # The last state of each bucket, handed to the next bucket of the same key.
+    last = events.groupBy(key, "_b").agg(F.max(F.struct(t, u, state.alias("s"))).alias("_last"))
+    carried = last.select(key, "_b", F.lag("_last.s").over(across).alias("_carried"))
+    ranked = events.withColumn("_rn", F.row_number().over(within)).withColumn(
+        "_prev", F.lag(state).over(within)
+    )
+    ranked = ranked.join(carried, [key, "_b"]).withColumn(
+        "_prev", F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+    )
+    same = None
     for a in attrs:
-        cond = F.col(a).eqNullSafe(F.lag(a).over(w))
-        same_as_previous = cond if same_as_previous is None else same_as_previous & cond
-    opens = F.when(F.row_number().over(w) == 1, True).otherwise(~same_as_previous)
-    versions = events.withColumn("_opens", opens).where("_opens")
-    vw = Window.partitionBy(key).orderBy(F.col(t).asc_nulls_first(), F.col(u).asc_nulls_first())
-    return versions.select(
+        cond = F.col(a).eqNullSafe(F.col(f"_prev.{a}"))
+        same = cond if same is None else same & cond
+    versions = ranked.where(F.col("_prev").isNull() | ~same).select(key, *attrs, t, u, "_b")
+
+    # Version numbers and validity ends across buckets, from per-bucket summaries.
+    summary = versions.groupBy(key, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(t, u)).alias("_first")
+    )
+    summary = summary.select(
+        key,
+        "_b",
+        F.coalesce(
+            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lead("_first").over(across).alias("_next"),
+    )
+    return versions.join(summary, [key, "_b"]).select(
         key,
-        F.row_number().over(vw).cast("int").alias("version"),
+        (F.col("_offset") + F.row_number().over(within)).cast("int").alias("version"),
         *attrs,
         F.col(t).alias("valid_from"),
-        F.lead(t).over(vw).alias("valid_to"),
-        F.lead(u).over(vw).isNull().alias("is_current"),
+        F.coalesce(F.lead(t).over(within), F.col(f"_next.{t}")).alias("valid_to"),
+        (F.lead(u).over(within).isNull() & F.col("_next").isNull()).alias("is_current"),
     )
