@@ -55,3 +55,9 @@ def row_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count"
     )
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> None:
+    """Create (or reset to empty) one typed Parquet table per schema under ``root``."""
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/{name}")
