@@ -43,7 +43,10 @@ def returns_within(
     days: int = 30,
     bucket_days: int = 30,
 ) -> DataFrame:
-    """Distinct (group, visit_id) of visits that are a return of at least one stay.
+    """(group, visit_id) of visits that are a return of at least one stay of the group.
+
+    Each visit sits in exactly one time bucket, so a visit appears at most once per
+    group when ``visit_id`` is unique among ``visits``.
 
     ``stays`` has ``entity``, ``group`` and ``discharge``; ``visits`` has ``entity``,
     ``visit_id`` and ``start`` (same type as ``discharge``: date or timestamp). No
@@ -91,7 +94,6 @@ def returns_within(
             & (F.col("_t") <= add_days(F.col("_last"), days, is_date))
         )
         .select(F.col("_g").alias(group), F.col("_vid").alias(visit_id))
-        .distinct()
     )
 
 

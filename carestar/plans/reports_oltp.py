@@ -141,7 +141,12 @@ def readmission_rate(
     start: str,
     days: int,
 ) -> DataFrame:
-    """Per specialty: distinct index stays, distinct returning visits and their rate."""
+    """Per specialty: index stays, returning visits and their rate.
+
+    Stay and visit ids are unique (encounter ids), each stay has one specialty and each
+    return is one row per (specialty, visit), so plain counts are the distinct counts
+    and one partially aggregated shuffle computes both.
+    """
     returns = returns_within(
         stays, visits, entity=entity, group="specialty_name", discharge=discharge,
         start=start, visit_id=visit_id, days=days,
@@ -155,8 +160,8 @@ def readmission_rate(
         )
     )
     counts = tagged.groupBy("specialty_name").agg(
-        F.count_distinct("_stay").alias("index_admissions"),
-        F.count_distinct("_ret").alias("readmissions"),
+        F.count("_stay").alias("index_admissions"),
+        F.count("_ret").alias("readmissions"),
     )
     return (
         counts.where(F.col("index_admissions") > 0)
