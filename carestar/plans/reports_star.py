@@ -1,7 +1,8 @@
 """The four business questions asked of the star model, plus drill-downs.
 
 Reports read the fact's own dates (no calendar join) and the specialty key stored on
-the fact (no provider hop). Dimensions used here are small lists and are broadcast.
+the fact (no provider hop). The fixed code lists (specialties, diagnosis and procedure
+catalogues) are broadcast; other dimensions are left to the planner.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ def _with_labels(fact: DataFrame, dim_specialty: DataFrame, dim_encounter_type:
         F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
     )
     if dim_encounter_type is not None:
+        # Type labels are free text, so their number is not bounded up front; AQE
+        # broadcasts this side from its measured size.
         out = out.join(
-            F.broadcast(dim_encounter_type.select("encounter_type_key", "encounter_type_name")),
+            dim_encounter_type.select("encounter_type_key", "encounter_type_name"),
             "encounter_type_key",
         )
     return out
@@ -67,10 +70,10 @@ def monthly_encounters_calendar(
 ) -> DataFrame:
     """The monthly report taking year, month and month name from the calendar dimension.
 
-    The calendar has one row per day of the data's span (a few thousand rows at most),
-    so it is broadcast.
+    The calendar has one row per day of the data's span; its size depends on the
+    dates present, so the join strategy is left to AQE's measured sizes.
     """
-    cal = F.broadcast(dim_date.select("date_key", "year", "month", "month_name"))
+    cal = dim_date.select("date_key", "year", "month", "month_name")
     return (
         _with_labels(fact, dim_specialty, dim_encounter_type)
         .join(cal, "date_key")

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from carestar.functions.columns import year_month
 from carestar.plans.dimensions import DEFAULT_AS_OF
-from carestar.plans.incremental import append_bridges, max_key, new_fact_rows
+from carestar.plans import fact as fact_plans
+from carestar.plans.incremental import max_key, new_fact_rows
 from carestar.plans.patients import DIM_COLUMNS, upsert_patient_dimension, winning_patient_updates
 from carestar.plans.star import build_dimensions
 from carestar.plans.warehouse import store_dimensions
@@ -37,6 +38,26 @@ def prepare_fact_target(src: SourceTables, path: str, as_of: dt.date = DEFAULT_A
     return dims
 
 
+APPEND_LOG = "_append_log"
+BRIDGE_STEPS = {
+    "bridge_encounter_diagnoses": ("encounter_diagnoses", "dim_diagnosis", fact_plans.bridge_encounter_diagnoses),
+    "bridge_encounter_procedures": ("encounter_procedures", "dim_procedure", fact_plans.bridge_encounter_procedures),
+}
+
+
+def _log_entries(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{path}/{APPEND_LOG}")
+    except Exception:
+        return spark.createDataFrame([], "batch_id long, step string, first_id long, last_id long")
+
+
+def _record(spark: SparkSession, path: str, batch_id: int, step: str, first: int, last: int) -> None:
+    spark.createDataFrame(
+        [(batch_id, step, first, last)], "batch_id long, step string, first_id long, last_id long"
+    ).coalesce(1).write.mode("append").parquet(f"{path}/{APPEND_LOG}")
+
+
 def fact_append(
     encounters: DataFrame,
     src: SourceTables,
@@ -47,31 +68,59 @@ def fact_append(
     """Append fact rows (and their bridge rows) for encounters as they arrive.
 
     Each micro-batch is looked up against the stored dimensions and the complete
-    claim and link tables. Encounters already in the stored fact are skipped, so a
-    batch replayed after a restart appends nothing twice; only the months present in
-    the batch are read for that check. New keys continue from the stored maximum.
+    claim and link tables, then written in three steps (fact, two bridges). A small
+    append log records each finished step with the id range it used, so a batch
+    replayed after a stop redoes only the steps that did not finish, and new keys and
+    bridge ids continue from the logged maxima without scanning the stored tables.
+    Encounters already stored (checked in the batch's months only) are skipped.
     """
     spark = src.spark
     dims = {name: read_star_table(spark, path, name) for name in STAR_SCHEMAS if name.startswith("dim_")}
     fact_path = f"{path}/fact_encounters"
 
+    def last_ids() -> dict[str, int]:
+        log = _log_entries(spark, path)
+        found = {r.step: r.m for r in log.groupBy("step").agg(F.max("last_id").alias("m")).collect()}
+        if "fact" not in found:
+            found["fact"] = max_key(read_month_partitioned_fact(spark, fact_path), "encounter_key")
+        for name in BRIDGE_STEPS:
+            if name not in found:
+                stored = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{path}/{name}")
+                found[name] = max_key(stored, "bridge_id")
+        return found
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        done = {r.step: r for r in _log_entries(spark, path).where(F.col("batch_id") == batch_id).collect()}
+        marks = last_ids()
         months = [r[0] for r in batch.select(year_month("encounter_date")).distinct().collect()]
-        stored = read_month_partitioned_fact(spark, fact_path)
         nonnull = [m for m in months if m is not None]
-        seen = stored.where(
+        in_months = read_month_partitioned_fact(spark, fact_path).where(
             F.col(MONTH).isin(nonnull) | (F.col(MONTH).isNull() if None in months else F.lit(False))
-        ).select("encounter_id")
-        fresh = batch.join(seen, "encounter_id", "left_anti")
-        start = max_key(stored, "encounter_key") + 1
-        rows = new_fact_rows(src, fresh, dims, start)
-        write_month_partitioned_fact(rows, fact_path, mode="append")
-        appended = read_month_partitioned_fact(spark, fact_path).where(
-            F.col("encounter_key") >= start
         )
-        append_bridges(src, path, appended.select("encounter_id", "encounter_key"), dims)
-        batch.unpersist()
+        if "fact" in done:
+            first, last = done["fact"].first_id, done["fact"].last_id
+        else:
+            fresh = batch.join(in_months.select("encounter_id"), "encounter_id", "left_anti")
+            first = marks["fact"] + 1
+            rows = new_fact_rows(src, fresh, dims, first).persist()
+            last = first + rows.count() - 1
+            write_month_partitioned_fact(rows, fact_path, mode="append")
+            rows.unpersist()
+            _record(spark, path, batch_id, "fact", first, last)
+        keys = read_month_partitioned_fact(spark, fact_path).where(
+            F.col(MONTH).isin(nonnull) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+        ).where(F.col("encounter_key").between(first, last)).select("encounter_id", "encounter_key")
+        for name, (links, dim, plan) in BRIDGE_STEPS.items():
+            if name in done:
+                continue
+            start = marks[name]
+            rows = plan(src.table(links), keys, dims[dim]).withColumn(
+                "bridge_id", F.col("bridge_id") + F.lit(start)
+            ).persist()
+            n = rows.count()
+            rows.write.mode("append").parquet(f"{path}/{name}")
+            rows.unpersist()
+            _record(spark, path, batch_id, name, start + 1, start + n)
 
     writer = encounters.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return run(writer, available_now)

@@ -87,11 +87,21 @@ def test_patient_upsert_ignores_older_late_updates(spark, sf_dir, paths):
 def test_fact_append_stream_equals_full_fact(spark, sf_dir, paths):
     enc = read_table(spark, sf_dir, "encounters")
     src = SourceTables(spark, sf_dir)
-    land_in_chunks(spark, enc, paths["land"], 2)
     stream_wh.prepare_fact_target(src, paths["out"])
+    land_in_chunks(spark, enc, paths["land"], 3, first=2)
+    stream_wh.fact_append(stream_of(spark, paths["land"], "encounters"), src, paths["out"], paths["ckpt"])
+    land_in_chunks(spark, enc, paths["land"], 3)
     stream_wh.fact_append(stream_of(spark, paths["land"], "encounters"), src, paths["out"], paths["ckpt"])
     from carestar.sources.sinks import read_month_partitioned_fact
 
+    for name in ("bridge_encounter_diagnoses", "bridge_encounter_procedures"):
+        stored = spark.read.parquet(f"{paths['out']}/{name}")
+        full = getattr(jobs, name)(spark, sf_dir)
+        assert stored.count() == full.count()
+        assert stored.select("bridge_id").distinct().count() == stored.count()
+        link_ids = [r[0] for r in stored.select(stored.columns[1]).collect()]
+        assert len(link_ids) == len(set(link_ids))
+
     got = read_month_partitioned_fact(spark, paths["out"] + "/fact_encounters")
     cols = ["encounter_id", "date_key", "length_of_stay", "total_allowed_amount", "diagnosis_count",
             "procedure_count", "is_inpatient_flag", "claim_date"]
