@@ -13,12 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators.keys import assign_surrogate_keys, lower_median
+from carestar.operators.scd import scd2_history
+from carestar.plans import checks
 from carestar.plans import dimensions as dims
 from carestar.plans import fact as fact_plans
+from carestar.plans import incremental
 from carestar.plans import reports_oltp as oltp
 from carestar.plans import reports_star as star_reports
-from carestar.plans.star import build_dimensions, star_from_sources
-from carestar.sources.tables import SourceTables
+from carestar.plans import warehouse
+from carestar.plans.patients import upsert_patient_dimension
+from carestar.plans.star import build_bridges, build_dimensions, star_from_sources
+from carestar.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from carestar.session import fresh_path
+from carestar.sources import batches
+from carestar.sources import ingest as ingest_plans
+from carestar.sources.sinks import MONTH, full_refresh, read_month_partitioned_fact, read_star_table
+from carestar.sources.tables import SourceTables, read_table
+from carestar.streaming import jobs as streams
+from carestar.streaming import warehouse as stream_warehouse
 
 AS_OF = dims.DEFAULT_AS_OF
 
@@ -68,8 +81,6 @@ def revenue_by_month_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense encounter keys 1..N in encounter_id order, independent of partitioning."""
-    from carestar.operators.keys import assign_surrogate_keys
-
     enc = _src(spark, source_dir).encounters.select("encounter_id")
     return assign_surrogate_keys(enc, "encounter_id", "encounter_key").select(
         "encounter_id", "encounter_key"
@@ -201,48 +212,31 @@ def encounter_lookup(spark: SparkSession, source_dir: str, encounter_id: int | N
 
 def build_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Full refresh of the star schema into a new folder; rows written per star table."""
-    from carestar.plans.warehouse import build_warehouse as build
-    from carestar.session import fresh_path
-
-    _, counts = build(_src(spark, source_dir), fresh_path(spark, "warehouse"), as_of)
+    _, counts = warehouse.build_warehouse(
+        _src(spark, source_dir), fresh_path(spark, "warehouse"), as_of
+    )
     return counts
 
 
 def _stored_star(spark: SparkSession, source_dir: str, name: str):
-    from carestar.plans.warehouse import write_star
-    from carestar.session import fresh_path
-
-    return write_star(_src(spark, source_dir), fresh_path(spark, name))
+    return warehouse.write_star(_src(spark, source_dir), fresh_path(spark, name))
 
 
 def fact_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load and store the encounter fact (month-partitioned); returns the stored rows."""
-    from carestar.plans.warehouse import store_fact
-    from carestar.session import fresh_path
-
     s = _src(spark, source_dir)
-    return store_fact(s, fresh_path(spark, "fact"), build_dimensions(s))
+    return warehouse.store_fact(s, fresh_path(spark, "fact"), build_dimensions(s))
 
 
 def _stored_bridge(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    from carestar.plans.star import build_bridges
-    from carestar.plans.warehouse import store_fact
-    from carestar.sources.sinks import full_refresh, read_star_table
-
     s = _src(spark, source_dir)
-    path = fresh_path_for(spark, name)
+    path = fresh_path(spark, name)
     d = build_dimensions(s)
-    fact = store_fact(s, path, d)
+    fact = warehouse.store_fact(s, path, d)
     full_refresh(build_bridges(s, fact, d)[name], f"{path}/{name}")
     return read_star_table(spark, path, name)
 
 
-def fresh_path_for(spark: SparkSession, name: str) -> str:
-    from carestar.session import fresh_path
-
-    return fresh_path(spark, name)
-
-
 def bridge_encounter_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact, then load and store the diagnosis bridge from its keys."""
     return _stored_bridge(spark, source_dir, "bridge_encounter_diagnoses")
@@ -255,12 +249,9 @@ def bridge_encounter_procedures(spark: SparkSession, source_dir: str) -> DataFra
 
 def month_partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact partitioned by encounter month; returns id, date and partition value."""
-    from carestar.plans.warehouse import store_fact
-    from carestar.sources.sinks import MONTH, read_month_partitioned_fact
-
     s = _src(spark, source_dir)
-    path = fresh_path_for(spark, "fact_by_month")
-    store_fact(s, path, build_dimensions(s))
+    path = fresh_path(spark, "fact_by_month")
+    warehouse.store_fact(s, path, build_dimensions(s))
     stored = read_month_partitioned_fact(spark, f"{path}/fact_encounters")
     return stored.select("encounter_id", "encounter_date", MONTH)
 
@@ -272,12 +263,9 @@ def encounters_in_range(
     end: dt.date = dt.date(2025, 3, 31),
 ) -> DataFrame:
     """Fact rows dated in [start, end], read from the stored month partitions that overlap."""
-    from carestar.plans.warehouse import store_fact
-    from carestar.sources.sinks import read_month_partitioned_fact
-
     s = _src(spark, source_dir)
-    path = fresh_path_for(spark, "fact_by_month")
-    store_fact(s, path, build_dimensions(s))
+    path = fresh_path(spark, "fact_by_month")
+    warehouse.store_fact(s, path, build_dimensions(s))
     stored = read_month_partitioned_fact(spark, f"{path}/fact_encounters")
     return star_reports.encounters_in_range(stored, start, end)
 
@@ -286,40 +274,28 @@ def encounters_in_range(
 
 
 def check_unique_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-    from carestar.schemas import SOURCE_TABLES
-
     s = _src(spark, source_dir)
     return checks.check_unique({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_UNIQUE)
 
 
 def check_foreign_keys_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-    from carestar.schemas import SOURCE_TABLES
-
     s = _src(spark, source_dir)
     return checks.check_foreign_keys({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_FOREIGN_KEYS)
 
 
 def check_unique_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star tables into a new folder and report duplicate or NULL keys."""
-    from carestar.plans import checks
-
     star = _stored_star(spark, source_dir, "star_check")
     return checks.check_unique(star.tables(), checks.STAR_UNIQUE, nulls_once=True)
 
 
 def check_foreign_keys_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star tables into a new folder and count orphan keys per foreign key."""
-    from carestar.plans import checks
-
     star = _stored_star(spark, source_dir, "star_check")
     return checks.check_foreign_keys(star.tables(), checks.STAR_FOREIGN_KEYS)
 
 
 def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     return checks.reconcile_revenue(
@@ -329,8 +305,6 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_month_shift(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     return checks.revenue_month_shift(
@@ -340,8 +314,6 @@ def revenue_month_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-
     s = _src(spark, source_dir)
     return checks.fact_drop_audit(
         s.encounters, s.patients, s.providers,
@@ -351,8 +323,6 @@ def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_parity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    from carestar.plans import checks
-
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     f = m.fact_encounters
@@ -387,10 +357,7 @@ def model_parity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed ingest of the eleven raw tables into clean and quarantine tables; counts per table."""
-    from carestar.session import fresh_path
-    from carestar.sources.ingest import ingest_source_tables as ingest
-
-    return ingest(spark, source_dir, fresh_path(spark, "ingest"))
+    return ingest_plans.ingest_source_tables(spark, source_dir, fresh_path(spark, "ingest"))
 
 
 PATIENT_ATTRS = ["first_name", "last_name", "date_of_birth", "gender", "mrn"]
@@ -398,10 +365,6 @@ PATIENT_ATTRS = ["first_name", "last_name", "date_of_birth", "gender", "mrn"]
 
 def scd1_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Apply the patient change feed to dim_patient: overwrite, insert, keep keys; stored."""
-    from carestar.plans.patients import upsert_patient_dimension
-    from carestar.session import fresh_path
-    from carestar.sources.sinks import read_star_table
-
     s = _src(spark, source_dir)
     root = fresh_path(spark, "dim_patient")
     initial = f"{root}/v0"
@@ -414,9 +377,6 @@ def scd1_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date = A
 
 def scd2_patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated versions of patient attributes from the snapshot and the change feed; stored."""
-    from carestar.operators.scd import scd2_history
-    from carestar.session import fresh_path
-
     s = _src(spark, source_dir)
     path = fresh_path(spark, "patient_history")
     scd2_history(s.patients, s.patient_updates, key="patient_id", attrs=PATIENT_ATTRS).write.mode(
@@ -426,34 +386,23 @@ def scd2_patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _median_encounter_id(s: SourceTables):
-    from carestar.operators.keys import lower_median
-
     return lower_median(s.encounters, "encounter_id")
 
 
 def incremental_fact_load(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
     """Append encounters dated after the high-water mark of a prior load (ids <= k)."""
-    from carestar.plans.incremental import incremental_fact_load as load
-    from carestar.plans.incremental import write_watermark
-    from carestar.plans.warehouse import write_star
-    from carestar.session import fresh_path
-
     s = _src(spark, source_dir)
     k = _median_encounter_id(s) if k is None else k
     prior_encounters = s.encounters.where(F.col("encounter_id") <= F.lit(k))
     path = fresh_path(spark, "warehouse_incremental")
-    write_star(s.with_tables(encounters=prior_encounters), path)
+    warehouse.write_star(s.with_tables(encounters=prior_encounters), path)
     hwm = prior_encounters.agg(F.max("encounter_date").alias("m")).first()["m"]
-    write_watermark(spark, f"{path}/fact_encounters", hwm)
-    return load(s, path)
+    incremental.write_watermark(spark, f"{path}/fact_encounters", hwm)
+    return incremental.incremental_fact_load(s, path)
 
 
 def lookback_fact_refresh(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
     """Refresh a prior load (ids <= k with their claims and links) month by month."""
-    from carestar.plans.incremental import lookback_fact_refresh as refresh
-    from carestar.plans.warehouse import write_star
-    from carestar.session import fresh_path
-
     s = _src(spark, source_dir)
     k = _median_encounter_id(s) if k is None else k
     prior_encounters = s.encounters.where(F.col("encounter_id") <= F.lit(k))
@@ -465,8 +414,8 @@ def lookback_fact_refresh(spark: SparkSession, source_dir: str, k: int | None =
         encounter_procedures=s.encounter_procedures.join(ids, "encounter_id", "left_semi"),
     )
     path = fresh_path(spark, "warehouse_lookback")
-    write_star(prior, path)
-    return refresh(s, path).select(
+    warehouse.write_star(prior, path)
+    return incremental.lookback_fact_refresh(s, path).select(
         "encounter_key", "encounter_id", "date_key", "length_of_stay", "total_claim_amount",
         "total_allowed_amount", "diagnosis_count", "procedure_count", "is_inpatient_flag",
         "encounter_date", "discharge_date", "claim_date",
@@ -478,13 +427,10 @@ def lookback_fact_refresh(spark: SparkSession, source_dir: str, k: int | None =
 
 def _table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None):
     """The source table file as a file stream (a landing folder works the same way)."""
-    from carestar.streaming.jobs import read_stream
-
-    return read_stream(spark, f"{source_dir.rstrip('/')}/{table}.parquet*", table, max_files)
+    return streams.read_stream(spark, f"{source_dir.rstrip('/')}/{table}.parquet*", table, max_files)
 
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from carestar.session import fresh_path
 
     root = fresh_path(spark, name)
     return f"{root}/table", f"{root}/checkpoint"
@@ -492,57 +438,45 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_claim_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream claims into a clean table, one copy per billing_id; returns the table."""
-    from carestar.schemas import SOURCE_SCHEMAS
-    from carestar.streaming.jobs import claim_dedup
-
     target, ckpt = _stream_paths(spark, "claims_clean")
-    claim_dedup(_table_stream(spark, source_dir, "billing"), target, ckpt)
+    streams.claim_dedup(_table_stream(spark, source_dir, "billing"), target, ckpt)
     return spark.read.schema(SOURCE_SCHEMAS["billing"]).parquet(target)
 
 
 def stream_paid_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream claims into paid revenue per claim month and specialty; returns the table."""
-    from carestar.streaming.jobs import paid_revenue
-
     s = _src(spark, source_dir)
     target, ckpt = _stream_paths(spark, "paid_revenue")
-    paid_revenue(_table_stream(spark, source_dir, "billing"), s.encounters, s.providers,
+    streams.paid_revenue(_table_stream(spark, source_dir, "billing"), s.encounters, s.providers,
                  s.specialties, target, ckpt)
     return spark.read.parquet(target).select("month", "specialty_name", "total_revenue")
 
 
 def stream_monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream encounters into monthly counts and distinct patients; returns the report."""
-    from carestar.streaming.jobs import monthly_encounters, monthly_result
-
     s = _src(spark, source_dir)
     target, ckpt = _stream_paths(spark, "monthly_encounters")
-    monthly_encounters(_table_stream(spark, source_dir, "encounters"), s.providers,
+    streams.monthly_encounters(_table_stream(spark, source_dir, "encounters"), s.providers,
                        s.specialties, target, ckpt)
-    return monthly_result(spark, target)
+    return streams.monthly_result(spark, target)
 
 
 def stream_readmission_rate(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     """Stream encounters into stays and return pairs; returns the current rate per specialty."""
-    from carestar.streaming.jobs import readmission_result, readmissions
-
     s = _src(spark, source_dir)
     target, ckpt = _stream_paths(spark, "readmissions")
-    readmissions(_table_stream(spark, source_dir, "encounters"),
+    streams.readmissions(_table_stream(spark, source_dir, "encounters"),
                  _table_stream(spark, source_dir, "encounters"), s.providers, s.specialties,
                  target, ckpt, days)
-    return readmission_result(spark, target)
+    return streams.readmission_result(spark, target)
 
 
 def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream encounters into the month-partitioned fact; returns the stored fact."""
-    from carestar.sources.sinks import read_month_partitioned_fact
-    from carestar.streaming.warehouse import fact_append, prepare_fact_target
-
     s = _src(spark, source_dir)
     root, ckpt = _stream_paths(spark, "fact_stream")
-    prepare_fact_target(s, root)
-    fact_append(_table_stream(spark, source_dir, "encounters"), s, root, ckpt)
+    stream_warehouse.prepare_fact_target(s, root)
+    stream_warehouse.fact_append(_table_stream(spark, source_dir, "encounters"), s, root, ckpt)
     return read_month_partitioned_fact(spark, f"{root}/fact_encounters").select(
         "encounter_key", "encounter_id", "date_key", "length_of_stay", "total_claim_amount",
         "total_allowed_amount", "diagnosis_count", "procedure_count", "is_inpatient_flag",
@@ -552,26 +486,15 @@ def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_patient_upsert(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Stream the patient change feed into the patient dimension; returns its current version."""
-    from carestar.streaming.warehouse import (
-        current_patient_dimension,
-        patient_upsert,
-        start_patient_dimension,
-    )
-
     s = _src(spark, source_dir)
     root, ckpt = _stream_paths(spark, "dim_patient_stream")
-    start_patient_dimension(dims.dim_patient(s.patients, as_of), root)
-    patient_upsert(_table_stream(spark, source_dir, "patient_updates"), root, ckpt, as_of)
-    return current_patient_dimension(spark, root)
+    stream_warehouse.start_patient_dimension(dims.dim_patient(s.patients, as_of), root)
+    stream_warehouse.patient_upsert(_table_stream(spark, source_dir, "patient_updates"), root, ckpt, as_of)
+    return stream_warehouse.current_patient_dimension(spark, root)
 
 
 def batch_append(spark: SparkSession, source_dir: str, batch_size: int = 1000) -> DataFrame:
     """Append the claims to a new target in 1,000-row batches (resumable); returns the target."""
-    from carestar.schemas import SOURCE_SCHEMAS
-    from carestar.session import fresh_path
-    from carestar.sources.batches import batch_append as append
-    from carestar.sources.tables import read_table
-
     target = fresh_path(spark, "claims_batched")
-    append(read_table(spark, source_dir, "billing"), target, batch_size)
+    batches.batch_append(read_table(spark, source_dir, "billing"), target, batch_size)
     return spark.read.parquet(target).select(*SOURCE_SCHEMAS["billing"].fieldNames())

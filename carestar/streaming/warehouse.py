@@ -13,7 +13,6 @@ from carestar.plans.dimensions import DEFAULT_AS_OF
 from carestar.plans import fact as fact_plans
 from carestar.plans.incremental import max_key, new_fact_rows
 from carestar.plans.patients import DIM_COLUMNS, upsert_patient_dimension, winning_patient_updates
-from carestar.plans.star import build_dimensions
 from carestar.plans.warehouse import store_dimensions
 from carestar.schemas import STAR_SCHEMAS
 from carestar.sources.sinks import (
