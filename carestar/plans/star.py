@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from carestar.plans import dimensions as dims
 from carestar.plans import fact as fact_plans
 from carestar.schemas import STAR_SCHEMAS
+from carestar.session import ensure_checkpoint_dir
 from carestar.sources.tables import SourceTables
 
 
@@ -66,7 +67,12 @@ def build_bridges(
 
 
 class LazyStar:
-    """The star model as plans over the source tables, each built on first use."""
+    """The star model as plans over the source tables, each built on first use.
+
+    The fact is checkpointed (written once to the shared checkpoint folder) when first
+    used: reports such as readmissions and code pairs read it more than once, and
+    the checkpoint keeps its join pipeline from running again for each read.
+    """
 
     _DIMS = {
         "dim_date": lambda s, a: dims.dim_date(s.encounters, s.encounter_procedures),
@@ -91,7 +97,9 @@ class LazyStar:
             elif name == "fact_encounters":
                 needed = ["dim_patient", "dim_provider", "dim_specialty", "dim_department",
                           "dim_encounter_type"]
-                self._built[name] = build_fact(self._src, {d: getattr(self, d) for d in needed})
+                ensure_checkpoint_dir(self._src.spark)
+                fact = build_fact(self._src, {d: getattr(self, d) for d in needed})
+                self._built[name] = fact.checkpoint(eager=True)
             elif name.startswith("bridge_"):
                 d = {"dim_diagnosis": self.dim_diagnosis, "dim_procedure": self.dim_procedure}
                 self._built.update(build_bridges(self._src, self.fact_encounters, d))
