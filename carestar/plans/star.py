@@ -32,6 +32,11 @@ class StarModel:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
+def build_one_dimension(src: SourceTables, name: str, as_of: dt.date = dims.DEFAULT_AS_OF) -> DataFrame:
+    """One dimension by name, as ``build_dimensions`` builds it."""
+    return LazyStar._DIMS[name](src, as_of)
+
+
 def build_dimensions(src: SourceTables, as_of: dt.date = dims.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     return {
         "dim_date": dims.dim_date(src.encounters, src.encounter_procedures),

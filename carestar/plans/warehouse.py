@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestar.plans import checks
 from carestar.plans import fact as fact_plans
 from carestar.plans.dimensions import DEFAULT_AS_OF
-from carestar.plans.star import StarModel, build_bridges, build_dimensions, build_fact
+from carestar.plans.star import StarModel, build_fact, build_one_dimension
 from carestar.schemas import STAR_TABLES
 from carestar.sources.sinks import (
     full_refresh,
@@ -52,9 +54,23 @@ def read_built_star(spark: SparkSession, path: str) -> StarModel:
     return StarModel(**{name: read_star_table(spark, path, name) for name in STAR_TABLES})
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads.
+
+    Spark schedules jobs submitted from different threads side by side, so small
+    independent writes overlap instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def store_dimensions(src: SourceTables, path: str, as_of: dt.date) -> dict[str, DataFrame]:
-    for name, df in build_dimensions(src, as_of).items():
-        full_refresh(df, f"{path}/{name}")
+    builders = {
+        name: (lambda name=name: full_refresh(build_one_dimension(src, name, as_of), f"{path}/{name}"))
+        for name in DIMENSIONS
+    }
+    run_concurrently(builders)
     return {name: read_star_table(src.spark, path, name) for name in DIMENSIONS}
 
 
@@ -64,8 +80,17 @@ def store_fact(src: SourceTables, path: str, dims: dict[str, DataFrame]) -> Data
 
 
 def store_bridges(src: SourceTables, path: str, fact: DataFrame, dims: dict[str, DataFrame]) -> None:
-    for name, df in build_bridges(src, fact, dims).items():
-        full_refresh(df, f"{path}/{name}")
+    keys = fact.select("encounter_id", "encounter_key")
+    run_concurrently({
+        "bridge_encounter_diagnoses": lambda: full_refresh(
+            fact_plans.bridge_encounter_diagnoses(src.encounter_diagnoses, keys, dims["dim_diagnosis"]),
+            f"{path}/bridge_encounter_diagnoses",
+        ),
+        "bridge_encounter_procedures": lambda: full_refresh(
+            fact_plans.bridge_encounter_procedures(src.encounter_procedures, keys, dims["dim_procedure"]),
+            f"{path}/bridge_encounter_procedures",
+        ),
+    })
 
 
 def write_star(src: SourceTables, path: str, as_of: dt.date = DEFAULT_AS_OF) -> StarModel:
@@ -88,12 +113,14 @@ def revenue_check(src: SourceTables, fact: DataFrame) -> DataFrame:
 def verify_build(src: SourceTables, star: StarModel) -> list[str]:
     """Problems found in a stored build (empty when it may be published)."""
     tables = star.tables()
-    problems = []
-    dupes = checks.check_unique(tables, checks.STAR_UNIQUE, nulls_once=True).limit(5).collect()
-    problems += [f"duplicate key {r.table_name}.{r.column_name}={r.key_value}" for r in dupes]
-    orphans = checks.check_foreign_keys(tables, checks.STAR_FOREIGN_KEYS).where("orphans > 0")
-    problems += [f"orphans {r.table_name}.{r.column_name}: {r.orphans}" for r in orphans.collect()]
-    rev = revenue_check(src, star.fact_encounters).first()
+    results = run_concurrently({
+        "dupes": lambda: checks.check_unique(tables, checks.STAR_UNIQUE, nulls_once=True).limit(5).collect(),
+        "orphans": lambda: checks.check_foreign_keys(tables, checks.STAR_FOREIGN_KEYS).where("orphans > 0").collect(),
+        "revenue": lambda: revenue_check(src, star.fact_encounters).first(),
+    })
+    problems = [f"duplicate key {r.table_name}.{r.column_name}={r.key_value}" for r in results["dupes"]]
+    problems += [f"orphans {r.table_name}.{r.column_name}: {r.orphans}" for r in results["orphans"]]
+    rev = results["revenue"]
     if not rev.agrees:
         problems.append(f"fact revenue {rev.left_value} != paid claims {rev.right_value}")
     return problems
