@@ -47,3 +47,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext checkpoint dir at the shared root, for ``df.checkpoint()``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def configure_for_input(
+    spark: SparkSession,
+    input_bytes: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+    min_partitions: int = 200,
+    max_partitions: int = 100_000,
+) -> int:
+    """Size shuffles and scan splits for an input of ``input_bytes``; returns the partitions.
+
+    Shuffle partitions start at input / target size (bounded), and AQE coalesces them
+    toward the same advisory size at run time, so partitions stay near the target
+    whether a stage shrinks (aggregates) or grows (many-to-many joins). Surrogate-key
+    bucket counts follow ``spark.sql.shuffle.partitions`` as well.
+    """
+    partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    return partitions

@@ -31,3 +31,16 @@ def test_lower_median(spark):
     df = spark.range(1, 11).select((F.col("id") * 3).alias("v"))
     assert lower_median(df, "v") == 15
     assert lower_median(df.where("v < 30"), "v") == 15
+
+
+def test_sizing_for_large_inputs(spark):
+    from carestar.session import configure_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert configure_for_input(spark, 100 * 1024**4) == 100_000
+        assert configure_for_input(spark, 10 * 1024**3) == 200
+        assert configure_for_input(spark, 1024**4) == 4096
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
