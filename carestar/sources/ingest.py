@@ -88,21 +88,30 @@ def ingest_table(
         "failed_reference",
         F.to_json(F.struct(*columns)).alias("record"),
     ).write.mode("overwrite").parquet(quarantine_path)
-    read = raw.agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_distinct(key).alias("_distinct")
+    # Three one-row counts, combined by a union and a grouped sum rather than a join.
+    parts = [
+        raw.select(F.lit(1).alias("_read"), F.lit(0).alias("_q"), F.lit(0).alias("_w"), F.col(key).alias("_id")),
+        spark.read.parquet(quarantine_path).select(
+            F.lit(0).alias("_read"), F.lit(1).alias("_q"), F.lit(0).alias("_w"),
+            F.lit(None).cast("long").alias("_id"),
+        ),
+        spark.read.schema(SOURCE_SCHEMAS[name]).parquet(clean_path).select(
+            F.lit(0).alias("_read"), F.lit(0).alias("_q"), F.lit(1).alias("_w"),
+            F.lit(None).cast("long").alias("_id"),
+        ),
+    ]
+    counts = reduce(DataFrame.unionByName, parts).agg(
+        F.sum("_read").alias("rows_read"),
+        F.count_distinct("_id").alias("_distinct"),
+        F.sum("_q").alias("rows_quarantined"),
+        F.sum("_w").alias("rows_written"),
     )
-    written = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(clean_path).agg(
-        F.count(F.lit(1)).alias("rows_written")
-    )
-    quarantined = spark.read.parquet(quarantine_path).agg(
-        F.count(F.lit(1)).alias("rows_quarantined")
-    )
-    return read.join(quarantined).join(written).select(
+    return counts.select(
         F.lit(name).alias("table_name"),
-        "rows_read",
-        (F.col("rows_read") - F.col("_distinct")).alias("duplicate_rows"),
-        "rows_quarantined",
-        "rows_written",
+        F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
+        (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("_distinct")).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("long").alias("rows_quarantined"),
+        F.coalesce(F.col("rows_written"), F.lit(0)).cast("long").alias("rows_written"),
     )
 
 
