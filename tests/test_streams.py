@@ -11,14 +11,15 @@ from carestar.streaming import warehouse as stream_wh
 from tests.compare import as_multiset
 
 
-def land_in_chunks(spark, df, folder, chunks, first=None):
-    """Write ``df`` as ``chunks`` files in a landing folder, in reverse id order so that
-    later rows arrive first (back-dated arrivals). Returns the folder."""
+def land_in_chunks(spark, df, folder, chunks, first=None, start=1):
+    """Write chunks ``start``..``first`` (default: all) of ``df`` split into ``chunks``
+    files of a landing folder, in reverse id order so that later rows arrive first
+    (back-dated arrivals). Landed files are never rewritten. Returns the folder."""
     key = df.columns[0]
     ranked = df.withColumn("_chunk", F.ntile(chunks).over(
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.col(key).desc())))
     stop = chunks if first is None else first
-    for c in range(1, stop + 1):
+    for c in range(start, stop + 1):
         ranked.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/part={c:03d}"
         )
@@ -39,11 +40,12 @@ def test_claim_dedup_and_revenue_with_restart(spark, sf_dir, paths):
     billing = read_table(spark, sf_dir, "billing")
     src = SourceTables(spark, sf_dir)
     land_in_chunks(spark, billing, paths["land"], 4, first=2)
-    for _ in range(2):
+    for start in (3, None):
         streams.claim_dedup(stream_of(spark, paths["land"], "billing"), paths["out"] + "/c", paths["ckpt"] + "/c")
         streams.paid_revenue(stream_of(spark, paths["land"], "billing"), src.encounters, src.providers,
                              src.specialties, paths["out"] + "/r", paths["ckpt"] + "/r")
-        land_in_chunks(spark, billing, paths["land"], 4)
+        if start:
+            land_in_chunks(spark, billing, paths["land"], 4, start=start)
     clean = spark.read.schema(SOURCE_SCHEMAS["billing"]).parquet(paths["out"] + "/c")
     assert as_multiset(clean.collect()) == as_multiset(billing.distinct().collect())
     revenue = spark.read.parquet(paths["out"] + "/r")
@@ -53,14 +55,21 @@ def test_claim_dedup_and_revenue_with_restart(spark, sf_dir, paths):
 def test_monthly_and_readmissions_in_any_arrival_order(spark, sf_dir, paths):
     enc = read_table(spark, sf_dir, "encounters")
     src = SourceTables(spark, sf_dir)
-    land_in_chunks(spark, enc, paths["land"], 3)
+    land_in_chunks(spark, enc, paths["land"], 3, first=1)
+    for start in (2, 3):
+        streams.monthly_encounters(stream_of(spark, paths["land"], "encounters"), src.providers,
+                                   src.specialties, paths["out"] + "/m", paths["ckpt"] + "/m")
+        streams.readmissions(stream_of(spark, paths["land"], "encounters"),
+                             stream_of(spark, paths["land"], "encounters"), src.providers,
+                             src.specialties, paths["out"] + "/r", paths["ckpt"] + "/r")
+        land_in_chunks(spark, enc, paths["land"], 3, first=start, start=start)
     streams.monthly_encounters(stream_of(spark, paths["land"], "encounters"), src.providers,
                                src.specialties, paths["out"] + "/m", paths["ckpt"] + "/m")
-    got = streams.monthly_result(spark, paths["out"] + "/m")
-    assert as_multiset(got.collect()) == as_multiset(jobs.monthly_encounters_oltp(spark, sf_dir).collect())
     streams.readmissions(stream_of(spark, paths["land"], "encounters"),
                          stream_of(spark, paths["land"], "encounters"), src.providers,
                          src.specialties, paths["out"] + "/r", paths["ckpt"] + "/r")
+    got = streams.monthly_result(spark, paths["out"] + "/m")
+    assert as_multiset(got.collect()) == as_multiset(jobs.monthly_encounters_oltp(spark, sf_dir).collect())
     rate = streams.readmission_result(spark, paths["out"] + "/r")
     want = jobs.readmission_rate_oltp(spark, sf_dir).select(*rate.columns)
     assert as_multiset(rate.collect()) == as_multiset(want.collect())
@@ -90,7 +99,7 @@ def test_fact_append_stream_equals_full_fact(spark, sf_dir, paths):
     stream_wh.prepare_fact_target(src, paths["out"])
     land_in_chunks(spark, enc, paths["land"], 3, first=2)
     stream_wh.fact_append(stream_of(spark, paths["land"], "encounters"), src, paths["out"], paths["ckpt"])
-    land_in_chunks(spark, enc, paths["land"], 3)
+    land_in_chunks(spark, enc, paths["land"], 3, start=3)
     stream_wh.fact_append(stream_of(spark, paths["land"], "encounters"), src, paths["out"], paths["ckpt"])
     from carestar.sources.sinks import read_month_partitioned_fact
 
