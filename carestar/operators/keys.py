@@ -73,7 +73,9 @@ def assign_surrogate_keys(
     repeatable; NULL sorts first. The key column is placed first.
 
     ``buckets=1`` is for fixed-size reference tables (code lists): one ordered window,
-    no bucketing. Otherwise bucket bounds are quantiles of ``order_by`` taken from
+    no bucketing. Keys that are not numbers, dates or timestamps (text labels) have no
+    quantiles and also take one ordered window, so use them only on bounded tables
+    such as the distinct encounter types. Otherwise bucket bounds are quantiles of ``order_by`` taken from
     ``bounds_from`` (default ``df``; pass the raw id column of a source table to avoid
     evaluating an expensive plan for them), bucket sizes are counted (one row per
     bucket reaches the driver), and their running sums become a literal offset array,
@@ -94,7 +96,8 @@ def assign_surrogate_keys(
     for b in range(-1, len(bounds) + 1):
         offsets.append(total)
         total += counts.get(b, 0)
-    offset = F.expr(f"element_at(array({', '.join(map(str, offsets))}), _key_bucket + 2)")
+    literal = ", ".join(f"CAST({o} AS BIGINT)" for o in offsets)
+    offset = F.expr(f"element_at(array({literal}), _key_bucket + 2)")
     within = Window.partitionBy("_key_bucket").orderBy(key)
     return tagged.select(
         (offset + F.row_number().over(within)).cast("long").alias(key_name), *columns
