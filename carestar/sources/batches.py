@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def committed_batches(spark: SparkSession, target: str) -> DataFrame:
     """Batch numbers already present in the target (one folder per committed batch)."""
     try:
         return spark.read.parquet(target).select(BATCH).distinct()
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], f"{BATCH} long")
 
 

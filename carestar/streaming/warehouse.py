@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.functions.columns import year_month
-from carestar.plans.dimensions import DEFAULT_AS_OF
 from carestar.plans import fact as fact_plans
+from carestar.plans.dimensions import DEFAULT_AS_OF
 from carestar.plans.incremental import max_key, new_fact_rows
 from carestar.plans.patients import DIM_COLUMNS, upsert_patient_dimension, winning_patient_updates
 from carestar.plans.warehouse import store_dimensions
@@ -47,7 +48,7 @@ BRIDGE_STEPS = {
 def _log_entries(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{path}/{APPEND_LOG}")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "batch_id long, step string, first_id long, last_id long")
 
 
@@ -132,7 +133,7 @@ APPLIED = ["_updated_at", "_update_id"]
 def _versions(spark: SparkSession, path: str) -> list[int]:
     try:
         return sorted(r[0] for r in spark.read.parquet(f"{path}/{VERSION_LOG}").collect())
-    except Exception:
+    except AnalysisException:
         return []
 
 
