@@ -44,16 +44,19 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def monthly_encounters_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters and distinct patients per month, provider specialty and type (source tables)."""
     s = _src(spark, source_dir)
     return oltp.monthly_encounters_oltp(s.encounters, s.providers, s.specialties)
 
 
 def approx_monthly_unique_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly encounter report with an HLL-sketch estimate of distinct patients."""
     s = _src(spark, source_dir)
     return oltp.approx_monthly_encounters_oltp(s.encounters, s.providers, s.specialties)
 
 
 def diagnosis_procedure_pairs_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each diagnosis code and procedure code share an encounter (source tables)."""
     s = _src(spark, source_dir)
     return oltp.diagnosis_procedure_pairs_oltp(
         s.encounters, s.encounter_diagnoses, s.encounter_procedures, s.diagnosis_codes,
@@ -62,16 +65,19 @@ def diagnosis_procedure_pairs_oltp(spark: SparkSession, source_dir: str) -> Data
 
 
 def readmission_rate_oltp(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Per specialty: inpatient stays, returns within ``days`` (timestamps) and the rate."""
     s = _src(spark, source_dir)
     return oltp.readmission_rate_oltp(s.encounters, s.providers, s.specialties, days)
 
 
 def readmission_pairs_oltp(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Every (inpatient stay, return visit) pair behind the normalized readmission rate."""
     s = _src(spark, source_dir)
     return oltp.readmission_pairs_oltp(s.encounters, s.providers, s.specialties, days)
 
 
 def revenue_by_month_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allowed amounts of paid claims per claim month and provider specialty (source tables)."""
     s = _src(spark, source_dir)
     return oltp.revenue_by_month_oltp(s.billing, s.encounters, s.providers, s.specialties)
 
@@ -88,40 +94,49 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_patient(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The patient dimension: attributes as stored, birth date as dob, age at ``as_of``."""
     return dims.dim_patient(_src(spark, source_dir).patients, as_of)
 
 
 def dim_specialty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The specialty dimension with surrogate keys."""
     return dims.dim_specialty(_src(spark, source_dir).specialties)
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The department dimension (id and name) with surrogate keys."""
     return dims.dim_department(_src(spark, source_dir).departments)
 
 
 def dim_encounter_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct encounter type label, compared exactly."""
     return dims.dim_encounter_type(_src(spark, source_dir).encounters)
 
 
 def dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The diagnosis code dimension with surrogate keys."""
     return dims.dim_diagnosis(_src(spark, source_dir).diagnosis_codes)
 
 
 def dim_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The procedure code dimension with surrogate keys."""
     return dims.dim_procedure(_src(spark, source_dir).procedure_codes)
 
 
 def dim_provider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Providers with specialty and department names and a full name; unresolved ones left out."""
     s = _src(spark, source_dir)
     return dims.dim_provider(s.providers, s.specialties, s.departments)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One calendar row per day from the first to the last encounter or procedure day."""
     s = _src(spark, source_dir)
     return dims.dim_date(s.encounters, s.encounter_procedures)
 
 
 def paid_billing_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid claims reduced to one row per encounter: latest claim date and both sums."""
     return fact_plans.paid_billing_rollup(_src(spark, source_dir).billing)
 
 
@@ -129,11 +144,13 @@ def paid_billing_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_encounters_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows and distinct patients per year, month, specialty and type, month name shown."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.monthly_encounters_star(m.fact_encounters, m.dim_specialty, m.dim_encounter_type)
 
 
 def monthly_encounters_star_with_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star monthly report with year and month number shown."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.monthly_encounters_star_with_year(
         m.fact_encounters, m.dim_specialty, m.dim_encounter_type
@@ -141,6 +158,7 @@ def monthly_encounters_star_with_year(spark: SparkSession, source_dir: str) -> D
 
 
 def monthly_encounters_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star monthly report taking year, month and month name from dim_date."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.monthly_encounters_calendar(
         m.fact_encounters, m.dim_date, m.dim_specialty, m.dim_encounter_type
@@ -148,6 +166,7 @@ def monthly_encounters_calendar(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def diagnosis_procedure_pairs_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code pairs from the two bridges joined on encounter_key, without the fact."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.diagnosis_procedure_pairs_star(
         m.bridge_encounter_diagnoses, m.bridge_encounter_procedures, m.dim_diagnosis,
@@ -156,6 +175,7 @@ def diagnosis_procedure_pairs_star(spark: SparkSession, source_dir: str) -> Data
 
 
 def primary_diagnosis_procedure_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code pairs of primary diagnoses (rank 1) and procedures, from the bridges."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.primary_diagnosis_procedure_pairs(
         m.bridge_encounter_diagnoses, m.bridge_encounter_procedures, m.dim_diagnosis,
@@ -164,21 +184,25 @@ def primary_diagnosis_procedure_pairs(spark: SparkSession, source_dir: str) -> D
 
 
 def readmission_rate_star(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Per-specialty readmission rate on the fact, comparing calendar dates."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.readmission_rate_star(m.fact_encounters, m.dim_specialty, days)
 
 
 def readmission_pairs_star(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Every (inpatient stay, return visit) pair behind the star readmission rate."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.readmission_pairs_star(m.fact_encounters, m.dim_specialty, days)
 
 
 def revenue_by_month_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash-basis revenue: allowed totals by month of the latest paid claim and specialty."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.revenue_by_month_star(m.fact_encounters, m.dim_specialty)
 
 
 def revenue_by_month_star_with_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star revenue report with year and month number shown."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.revenue_by_month_star_with_year(m.fact_encounters, m.dim_specialty)
 
@@ -186,11 +210,13 @@ def revenue_by_month_star_with_year(spark: SparkSession, source_dir: str) -> Dat
 def complex_cases(
     spark: SparkSession, source_dir: str, min_diagnoses: int = 3, min_procedures: int = 2
 ) -> DataFrame:
+    """Encounters with many diagnoses and procedures, from counts stored on the fact."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.complex_cases(m.fact_encounters, min_diagnoses, min_procedures)
 
 
 def diagnoses_by_rank(spark: SparkSession, source_dir: str, sequence: int = 1) -> DataFrame:
+    """Diagnoses of one rank (primary by default) per loaded encounter."""
     m = star_from_sources(_src(spark, source_dir))
     return star_reports.diagnoses_by_rank(m.bridge_encounter_diagnoses, m.dim_diagnosis, sequence)
 
@@ -274,11 +300,13 @@ def encounters_in_range(
 
 
 def check_unique_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys and repeated MRNs in the source tables."""
     s = _src(spark, source_dir)
     return checks.check_unique({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_UNIQUE)
 
 
 def check_foreign_keys_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan counts for the ten source foreign keys."""
     s = _src(spark, source_dir)
     return checks.check_foreign_keys({t: s.table(t) for t in SOURCE_TABLES}, checks.OLTP_FOREIGN_KEYS)
 
@@ -296,6 +324,7 @@ def check_foreign_keys_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total paid revenue of both models, their difference and whether they match."""
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     return checks.reconcile_revenue(
@@ -305,6 +334,7 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_month_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, revenue dated by claim versus by latest paid claim, and the shift."""
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     return checks.revenue_month_shift(
@@ -314,6 +344,7 @@ def revenue_month_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters the fact load leaves out, with a flag per failed lookup."""
     s = _src(spark, source_dir)
     return checks.fact_drop_audit(
         s.encounters, s.patients, s.providers,
@@ -323,6 +354,7 @@ def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_parity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals both models should share, side by side, and whether they agree."""
     s = _src(spark, source_dir)
     m = star_from_sources(s)
     f = m.fact_encounters
