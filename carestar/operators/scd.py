@@ -34,14 +34,16 @@ def scd1_upsert(
     key: str,
     surrogate: str,
     attrs: list[str],
+    start_key: int | None = None,
 ) -> DataFrame:
     """Overwrite changed attributes, insert new keys, keep existing surrogate keys.
 
     ``changes`` holds one row per key (see ``latest_updates``) with ``attrs``. Rows of
-    ``dim`` without a change are kept as they are; new keys get surrogate keys above
-    the dimension's current maximum, in key order.
+    ``dim`` without a change are kept as they are; new keys get surrogate keys from
+    ``start_key`` (default: above the dimension's current maximum), in key order.
     """
-    max_key = dim.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("m")).first()["m"]
+    if start_key is None:
+        start_key = dim.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("m")).first()["m"] + 1
     incoming = changes.select(key, *[F.col(a).alias(f"_new_{a}") for a in attrs]).withColumn(
         "_changed", F.lit(True)
     )
@@ -56,7 +58,7 @@ def scd1_upsert(
     )
     existing = out.where(F.col(surrogate).isNotNull())
     new = assign_surrogate_keys(
-        out.where(F.col(surrogate).isNull()).drop(surrogate), key, surrogate, start=max_key + 1
+        out.where(F.col(surrogate).isNull()).drop(surrogate), key, surrogate, start=start_key
     )
     return existing.unionByName(new)
 

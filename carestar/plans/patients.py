@@ -21,12 +21,20 @@ def winning_patient_updates(updates: DataFrame) -> DataFrame:
 
 
 def upsert_patient_dimension(
-    dim_patient: DataFrame, updates: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+    dim_patient: DataFrame,
+    updates: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start_key: int | None = None,
 ) -> DataFrame:
-    """Type 1 upsert of dim_patient: winners overwrite, new patients get keys above the max."""
+    """Type 1 upsert of dim_patient: winners overwrite, new patients get keys above the max.
+
+    ``start_key`` overrides the first new key (default: the dimension's max plus one).
+    """
     dim = dim_patient.withColumnRenamed("dob", "date_of_birth").drop("current_age")
     winners = winning_patient_updates(updates)
-    merged = scd1_upsert(dim, winners, key="patient_id", surrogate="patient_key", attrs=ATTRS)
+    merged = scd1_upsert(
+        dim, winners, key="patient_id", surrogate="patient_key", attrs=ATTRS, start_key=start_key
+    )
     return merged.select(
         "patient_key", "patient_id", "first_name", "last_name",
         F.col("date_of_birth").alias("dob"),

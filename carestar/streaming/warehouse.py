@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carestar.functions.columns import year_month
 from carestar.plans import fact as fact_plans
@@ -126,33 +125,52 @@ def fact_append(
     return run(writer, available_now)
 
 
-VERSION_LOG = "_versions"
 APPLIED = ["_updated_at", "_update_id"]
+DELTAS = "deltas"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _base(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/base")
+
+
+def _deltas(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows written by committed batches (all, or those of batches before ``before``)."""
     try:
-        return sorted(r[0] for r in spark.read.parquet(f"{path}/{VERSION_LOG}").collect())
+        deltas = spark.read.parquet(f"{path}/{DELTAS}")
     except AnalysisException:
-        return []
+        return None
+    return deltas if before is None else deltas.where(F.col("batch") < before)
+
+
+def _resolve(base: DataFrame, deltas: DataFrame | None) -> DataFrame:
+    """Newest row per patient: a delta beats the base, a later update beats an earlier one.
+
+    A ``max`` over (update time, update id, row) per patient, partially aggregated.
+    """
+    rows = base if deltas is None else base.unionByName(deltas.drop("batch"))
+    newest = F.max(F.struct(*APPLIED, *[c for c in DIM_COLUMNS])).alias("_n")
+    return rows.groupBy("patient_id").agg(newest).select(
+        *[F.col(f"_n.{c}").alias(c) for c in DIM_COLUMNS], *[F.col(f"_n.{c}").alias(c) for c in APPLIED]
+    )
 
 
 def current_patient_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of the patient dimension kept by ``patient_upsert``."""
-    latest = _versions(spark, path)[-1]
-    return spark.read.parquet(f"{path}/v={latest}").select(*DIM_COLUMNS)
+    """The patient dimension kept by ``patient_upsert``: base plus the newest changes."""
+    return _resolve(_base(spark, path), _deltas(spark, path)).select(*DIM_COLUMNS)
 
 
 def start_patient_dimension(dim_patient: DataFrame, path: str) -> None:
-    """Store version 0: the dimension before any change is applied."""
+    """Store the base: the dimension before any change is applied (written once)."""
     spark = dim_patient.sparkSession
-    if _versions(spark, path):
+    try:
+        _base(spark, path)
         return
+    except AnalysisException:
+        pass
     dim_patient.select(
         *DIM_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_updated_at"),
         F.lit(None).cast("long").alias("_update_id"),
-    ).write.mode("overwrite").parquet(f"{path}/v=-1")
-    spark.createDataFrame([(-1,)], "version long").write.mode("append").parquet(f"{path}/{VERSION_LOG}")
+    ).write.mode("overwrite").parquet(f"{path}/base")
 
 
 def patient_upsert(
@@ -167,39 +185,42 @@ def patient_upsert(
     Each batch's winning update per patient is applied only if it is newer (update
     time, then update id) than the update already applied, so an older change that
     arrives late never overwrites a newer one, and re-sent copies change nothing.
-    Each batch writes a new version folder from the last committed version before
-    it, then logs it; a replayed batch rewrites the same folder with the same rows.
+    A batch writes only the patients it changes, into its own delta folder, so its
+    cost follows the batch, not the dimension; a replayed batch rewrites the same
+    folder from the same inputs (deltas of earlier batches only). Existing patients
+    keep their keys; new ones get keys above the largest key so far.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base_id = max(v for v in _versions(spark, path) if v < batch_id)
-        base = spark.read.parquet(f"{path}/v={base_id}")
+        base = _base(spark, path)
+        earlier = _deltas(spark, path, before=batch_id)
         winners = winning_patient_updates(batch)
-        applied = base.select("patient_id", *APPLIED)
-        newer = winners.join(applied, "patient_id", "left").where(
+        ids = winners.select("patient_id")
+        known = base.join(ids, "patient_id", "left_semi")
+        if earlier is not None:
+            known = known.unionByName(earlier.drop("batch").join(ids, "patient_id", "left_semi"))
+        current = _resolve(known, None)
+        newer = winners.join(current.select("patient_id", *APPLIED), "patient_id", "left").where(
             F.col("_updated_at").isNull()
             | (F.struct("updated_at", "update_id") > F.struct(*APPLIED))
         ).drop(*APPLIED)
-        dim = upsert_patient_dimension(base.select(*DIM_COLUMNS), newer, as_of)
-        stamps = base.select("patient_id", *APPLIED).join(
-            newer.select(
-                "patient_id", F.col("updated_at").alias("_nu"), F.col("update_id").alias("_ni")
-            ),
-            "patient_id",
-            "full_outer",
-        ).select(
+        top = [base.agg(F.max("patient_key").alias("m"))]
+        if earlier is not None:
+            top.append(earlier.agg(F.max("patient_key").alias("m")))
+        max_key = max((t.first()["m"] or 0) for t in top)
+        dim = upsert_patient_dimension(
+            current.select(*DIM_COLUMNS).join(newer.select("patient_id"), "patient_id", "left_semi"),
+            newer, as_of, start_key=max_key + 1,
+        )
+        changed = dim.join(
+            newer.select("patient_id", F.col("updated_at").alias("_updated_at"),
+                         F.col("update_id").alias("_update_id")),
             "patient_id",
-            F.coalesce("_nu", "_updated_at").alias("_updated_at"),
-            F.coalesce("_ni", "_update_id").alias("_update_id"),
         )
-        dim.join(stamps, "patient_id", "left").select(*DIM_COLUMNS, *APPLIED).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/v={batch_id}")
-        if batch_id not in _versions(spark, path):
-            spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("version", T.LongType())])).write.mode(
-                "append"
-            ).parquet(f"{path}/{VERSION_LOG}")
+        changed.select(*DIM_COLUMNS, *APPLIED).write.mode("overwrite").parquet(
+            f"{path}/{DELTAS}/batch={batch_id}"
+        )
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return run(writer, available_now)
