@@ -129,19 +129,56 @@ APPLIED = ["_updated_at", "_update_id"]
 DELTAS = "deltas"
 
 
+BASES = "_bases"
+
+
+def _base_entry(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """(folder, version, last batch folded in) of the newest base; version 0 is the start."""
+    try:
+        log = spark.read.parquet(f"{path}/{BASES}")
+    except AnalysisException:
+        return f"{path}/base", 0, -1
+    row = log.agg(F.max(F.struct("version", "through_batch")).alias("b")).first()["b"]
+    return f"{path}/base_v={row['version']}", row["version"], row["through_batch"]
+
+
 def _base(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/base")
+    return spark.read.parquet(_base_entry(spark, path)[0])
 
 
 def _deltas(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows written by committed batches (all, or those of batches before ``before``)."""
+    """Delta rows not yet folded into the base (only batches before ``before`` if given)."""
     try:
         deltas = spark.read.parquet(f"{path}/{DELTAS}")
     except AnalysisException:
         return None
+    deltas = deltas.where(F.col("batch") > _base_entry(spark, path)[2])
     return deltas if before is None else deltas.where(F.col("batch") < before)
 
 
+def compact_patient_dimension(spark: SparkSession, path: str) -> int | None:
+    """Fold all committed deltas into a new base version; returns the last batch folded.
+
+    The new base is written to its own folder and then recorded in a small log, so
+    readers switch to it only once it is complete; later deltas stay on top of it.
+    Run it while the stream is stopped or between its batches.
+    """
+    _, version, _ = _base_entry(spark, path)
+    deltas = _deltas(spark, path)
+    if deltas is None:
+        return None
+    last = deltas.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    _resolve(_base(spark, path), deltas.where(F.col("batch") <= last)).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/base_v={version + 1}")
+    spark.createDataFrame([(version + 1, last)], "version long, through_batch long").coalesce(
+        1
+    ).write.mode("append").parquet(f"{path}/{BASES}")
+    return last
+
+
 def _resolve(base: DataFrame, deltas: DataFrame | None) -> DataFrame:
     """Newest row per patient: a delta beats the base, a later update beats an earlier one.
 

@@ -77,12 +77,15 @@ def test_monthly_and_readmissions_in_any_arrival_order(spark, sf_dir, paths):
 
 def test_patient_upsert_ignores_older_late_updates(spark, sf_dir, paths):
     updates = read_table(spark, sf_dir, "patient_updates")
-    land_in_chunks(spark, updates, paths["land"], 3)
+    land_in_chunks(spark, updates, paths["land"], 3, first=2)
     src = SourceTables(spark, sf_dir)
     from carestar.plans.dimensions import dim_patient
 
     stream_wh.start_patient_dimension(dim_patient(src.patients), paths["out"])
     stream_wh.patient_upsert(stream_of(spark, paths["land"], "patient_updates"), paths["out"], paths["ckpt"])
+    assert stream_wh.compact_patient_dimension(spark, paths["out"]) is not None
+    land_in_chunks(spark, updates, paths["land"], 3, start=3)
+    stream_wh.patient_upsert(stream_of(spark, paths["land"], "patient_updates"), paths["out"], paths["ckpt"])
     got = stream_wh.current_patient_dimension(spark, paths["out"])
     want = jobs.scd1_patient_upsert(spark, sf_dir)
     cols = ["patient_id", "first_name", "last_name", "dob", "current_age", "gender", "mrn"]
