@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import byte_bpe, embedding_dedup, jaccard_join, packing, quality_rules, sharding, token_files, url_filter, warc
+from carestar.llm import byte_bpe, embedding_dedup, jaccard_join, packing, quality_rules, repeated_text, sharding, token_files, url_filter, warc
 from carestar.llm.ranking import gapless_rank
 from carestar.llm.storage import shared_folder
 
@@ -113,3 +113,8 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur twice or more."""
+    return repeated_text.repeat_digests(_table(spark, folder, "documents"))
