@@ -30,6 +30,8 @@ _UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 #: Sets compared directly, without pivots.
 LEAF = 64
 PIVOTS = 8
+#: Size of the bitmap that tells tasks which keys may lie in a cell; a full one only filters less.
+BITMAP_BITS = 1 << 26
 
 
 class WordHashes(dict):
@@ -158,6 +160,15 @@ def metric_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for the hash of each _key, as 64-bit words: 8 MB, whatever the number of keys."""
+    bit = F.pmod(F.xxhash64("_key"), F.lit(BITMAP_BITS))
+    words = keys.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits"))
+    found, bitmap = words.toArrow(), np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[np.asarray(found["word"])] = np.asarray(found["bits"])
+    return bitmap.view(np.uint64)
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, n_shingles, component_id) of every row: the smallest key that links lead to.
 
@@ -201,12 +212,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            at = np.asarray(batch.column(2)).astype(np.uint64)
+            maybe = batch.filter(pa.array((in_cells.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)))
+            for start in range(0, len(maybe), 500):
+                part = maybe.slice(start, 500)
                 sets = [shingle_set(t, width) for t in part.column(1).to_pylist()]
                 ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())
-                row = pa.RecordBatch.from_arrays([part.column(0), ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["_cell", "_set", "_shingles"])
-                yield row.filter(pa.compute.equal(ids, part.column(2)))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["_key", "_set", "_shingles"])
 
     described = stored(source.mapInArrow(describe, "_key long, n_shingles long, _set long"), "shingle-counts")
     agreeing = source.mapInArrow(keyed, "_agrees long, _set long").repartition("_agrees").sortWithinPartitions("_agrees", "_set")
@@ -214,9 +226,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     # One row of each set stands for its copies.
     chosen = described.where("_key is not null").groupBy("_set").agg(F.min("_key").alias("_key"))
     chosen = stored(chosen.join(cells, "_set"), "cells")
-    texts = source.join(chosen, "_key").select("_cell", "_text", "_set")
-    sets = texts.mapInArrow(with_shingles, "_cell long, _set long, _shingles binary")
-    links = in_blocks(stored(sets.dropDuplicates(["_set"]), "shingle-sets"), ["_cell"], "_set").mapInArrow(joined, "a long, b long")
+    in_cells = documents.sparkSession.sparkContext.broadcast(_bitmap(chosen))
+    hashed = source.where("_key is not null").withColumn("_bit", F.pmod(F.xxhash64("_key"), F.lit(BITMAP_BITS)))
+    sets = hashed.mapInArrow(with_shingles, "_key long, _set long, _shingles binary").join(chosen, ["_key", "_set"])
+    sets = stored(sets.select("_cell", "_set", "_shingles"), "shingle-sets")
+    links = in_blocks(sets, ["_cell"], "_set").mapInArrow(joined, "a long, b long")
     named = connected_components(links).toDF("_set", "_linked")
     grouped = described.join(named, "_set", "left").withColumn("_linked", F.coalesce("_linked", "_set"))
     smallest = grouped.where("_linked is not null").groupBy("_linked").agg(F.min("_key").alias("_smallest"))
