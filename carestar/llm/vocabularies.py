@@ -18,6 +18,8 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: A run of blanks but its last before a word, a word with one blank before it, or a blank.
 _CHUNK = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]")
+#: ASCII signs but the apostrophe, which may begin a contraction.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _BLANK = re.compile(f"[{_SPACE}]")
 #: Words whose ids a worker keeps; at about 250 bytes each.
 CACHED_WORDS = 700_000
@@ -50,8 +52,13 @@ class WordCache:
         if len(self._known) + len(new) > self._size:
             self._known.clear()
             new = set().union(*texts)
-        ordered = list(new)
+        ended = [(word, stem) for word in new if (stem := word.rstrip(_SIGNS)) != word and stem and "A" <= stem[-1] < "\u0250" and stem[-1].isalpha()]
+        new.difference_update(word for word, _ in ended)
+        for word, stem in ended:  # signs after a letter are a token of their own in both vocabularies
+            new.update((stem, word[len(stem) :]))
+        ordered = list(new.difference(self._known))
         self._known.update(zip(ordered, self._encode(ordered), strict=True))
+        self._known.update((word, self._known[stem] + self._known[word[len(stem) :]]) for word, stem in ended)
         for words in texts:
             yield b"".join(map(self._known.__getitem__, words))
 
