@@ -19,8 +19,11 @@ from carestar.llm.components import connected_components
 from carestar.llm.grouped import groups, in_blocks, smallest_connected
 from carestar.llm.storage import stored
 
-#: Reference points, drawn from the vectors by a hash of their ids: the index's only sample.
+#: Reference points. They are chosen from ten times as many vectors, drawn by a hash of
+#: their ids: the index's only sample. The index holds every vector.
 REFERENCE_POINTS = 200
+#: No two reference points have a higher cosine, so a dense group doesn't take them all.
+APART = 0.8
 #: Points that describe a vector. More find more of the links near the threshold.
 NEAREST = 6
 
@@ -45,6 +48,15 @@ def _fitted(vectors: list, width: int) -> np.ndarray:
     return rows / np.maximum(np.abs(rows).max(axis=1, keepdims=True), 1e-300)
 
 
+def _spread_out(drawn: np.ndarray, points: int) -> np.ndarray:
+    """Up to ``points`` of the unit vectors, none close to an earlier one."""
+    chosen, free = [], np.ones(len(drawn), bool)
+    while free.any() and len(chosen) < points:
+        chosen.append(drawn[free.argmax()])
+        free &= np.einsum("ij,j->i", drawn, chosen[-1]) < APART
+    return np.array(chosen)
+
+
 def _pairs_above(vectors: np.ndarray, near: np.ndarray, lists: tuple[int, int], block: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Close pairs of the list of two points, unless another list counts them; ``block``: only between blocks."""
     left, right = [], []
@@ -85,9 +97,9 @@ def near_vectors(
     kinds = stored(
         rows.groupBy("_label", "_vector").agg(F.min("_key").alias("_kind"), F.count_distinct("_key").alias("_keys")), "vectors"
     )
-    drawn = [r["_vector"] for r in kinds.orderBy(F.xxhash64("_kind"), "_kind").limit(points).collect()]
+    drawn = [r["_vector"] for r in kinds.orderBy(F.xxhash64("_kind"), "_kind").limit(10 * points).collect()]
     width = max(map(len, drawn), default=1)
-    reference = _unit(_fitted(drawn, width)) if drawn else np.zeros((0, 1))
+    reference = _spread_out(_unit(_fitted(drawn, width)), points) if drawn else np.zeros((0, 1))
     if len(reference) < 2:
         reference = np.eye(2, width)
     chosen = min(nearest, len(reference))
