@@ -1,13 +1,12 @@
 """Dense, repeatable surrogate keys without a single-partition global sort.
 
 ``row_number()`` over an unpartitioned window moves every row into one task, and
-``monotonically_increasing_id()`` is neither dense nor stable. Instead rows are split
-into ordered buckets of the ordering column: bucket bounds are approximate quantiles
-(a fixed number of values, so the driver sees only ``buckets - 1`` numbers), each
-bucket is counted (a partial aggregate, ``buckets`` rows), a running sum over those
-counts gives each bucket's offset, and ``row_number()`` runs within each bucket. The
-key is offset + row number, which equals the row's rank in the global order whatever
-the bounds, the partitioning or the file order, so a rerun gives the same keys.
+``monotonically_increasing_id()`` is neither dense nor stable. Instead the ordering
+column is cut into cells of fixed width, which depend on the value alone: a cell of a
+unique integer id never holds more than a million rows. Cells are counted, running sums
+of the counts (first within blocks of cells, then over blocks) give each cell's offset,
+and ``row_number()`` runs within each cell. The key is offset + row number, the row's
+rank in the global order whatever the partitioning, so a rerun gives the same keys.
 """
 
 from __future__ import annotations
@@ -16,91 +15,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_QUANTILE_TYPES = (
-    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
-)
-
-
-def _sql_literal(value, dtype: T.DataType) -> str:
-    if isinstance(dtype, T.DateType):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(dtype, T.TimestampNTZType):
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    if isinstance(dtype, T.TimestampType):
-        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
-    return f"CAST({value!r} AS {dtype.simpleString()})"
-
-
-def _bucket_expr(key: str, bounds: list, dtype: T.DataType) -> Column:
-    """Bucket number of ``key`` among sorted ``bounds`` as a balanced CASE tree.
-
-    Bucket i holds bounds[i-1] <= key < bounds[i]; NULL keys go to bucket -1 so that
-    they sort first. The tree has depth log2(len(bounds)) and is sent as one SQL
-    expression.
-    """
-    lits = [_sql_literal(b, dtype) for b in bounds]
-    ref = f"`{key}`"
-
-    def tree(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {ref} < {lits[mid]} THEN {tree(lo, mid)} ELSE {tree(mid + 1, hi)} END"
-
-    return F.expr(f"CASE WHEN {ref} IS NULL THEN -1 ELSE {tree(0, len(bounds))} END")
-
-
-def bucket_bounds(source: DataFrame, order_by: str, buckets: int) -> list:
-    """``buckets - 1`` approximate quantiles of ``order_by`` (a fixed number of values)."""
-    probs = [i / buckets for i in range(1, buckets)]
-    row = source.agg(F.percentile_approx(F.col(order_by), probs, 10000).alias("q")).first()
-    return sorted({b for b in (row["q"] or []) if b is not None})
+#: Values of an integer id in one cell.
+CELL_WIDTH = 1_000_000
+#: Cells whose counts are added up together.
+BLOCK_CELLS = 1_000
+
+
+def _cell(key: Column, dtype: T.DataType) -> Column:
+    """A value that never falls as the key rises, equal for keys close to each other."""
+    if isinstance(dtype, T.IntegralType):
+        whole = key.cast("long")
+        return F.round((whole - F.pmod(whole, F.lit(CELL_WIDTH))) / CELL_WIDTH).cast("long")
+    if isinstance(dtype, T.NumericType):
+        return F.floor(key)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(key)
+    if isinstance(dtype, T.StringType):
+        return F.substring(key, 1, 3)
+    return key
+
+
+def _offsets(cells: DataFrame, numbered: bool) -> DataFrame:
+    """Rows before each cell. NULL, the cell of NULL keys, comes first."""
+    block = F.floor(F.col("_cell") / BLOCK_CELLS) if numbered else F.substring(F.col("_cell").cast("string"), 1, 1)
+    sized = cells.withColumn("_block", block)
+    blocks = sized.groupBy("_block").agg(F.sum("_rows").alias("_in_block"))
+    earlier = Window.orderBy(F.col("_block").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(F.col("_block").alias("_b"), F.coalesce(F.sum("_in_block").over(earlier), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_block").orderBy(F.col("_cell").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    within = sized.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    return within.join(starts, F.col("_block").eqNullSafe(F.col("_b"))).select(
+        F.col("_cell").alias("_c"), (F.col("_start") + F.col("_before")).alias("_offset")
+    )
 
 
-def assign_surrogate_keys(
-    df: DataFrame,
-    order_by: str,
-    key_name: str,
-    *,
-    start: int = 1,
-    buckets: int | None = None,
-    bounds_from: DataFrame | None = None,
-) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order_by: str, key_name: str, *, start: int = 1) -> DataFrame:
     """Add ``key_name``: the rank of each row in ascending ``order_by`` order, from ``start``.
 
     ``order_by`` must be unique across rows (a natural key) for the keys to be
-    repeatable; NULL sorts first. The key column is placed first.
-
-    ``buckets=1`` is for fixed-size reference tables (code lists): one ordered window,
-    no bucketing. Keys that are not numbers, dates or timestamps (text labels) have no
-    quantiles and also take one ordered window, so use them only on bounded tables
-    such as the distinct encounter types. Otherwise bucket bounds are quantiles of ``order_by`` taken from
-    ``bounds_from`` (default ``df``; pass the raw id column of a source table to avoid
-    evaluating an expensive plan for them), bucket sizes are counted (one row per
-    bucket reaches the driver), and their running sums become a literal offset array,
-    so the only shuffle left in the plan is the per-bucket window.
+    repeatable; NULL sorts first. The key column is placed first. Everything stays in the
+    plan: nothing is collected, and no setting changes the keys.
     """
-    spark = df.sparkSession
     columns = [c for c in df.columns if c != key_name]
-    key = F.col(order_by).asc_nulls_first()
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dtype = df.schema[order_by].dataType
-    if n <= 1 or not isinstance(dtype, _QUANTILE_TYPES):
-        rank = F.row_number().over(Window.orderBy(key))
-        return df.select((F.lit(start - 1) + rank).cast("long").alias(key_name), *columns)
-    bounds = bucket_bounds(bounds_from if bounds_from is not None else df, order_by, n)
-    tagged = df.withColumn("_key_bucket", _bucket_expr(order_by, bounds, dtype))
-    counts = dict(tagged.groupBy("_key_bucket").count().collect())
-    offsets, total = [], start - 1
-    for b in range(-1, len(bounds) + 1):
-        offsets.append(total)
-        total += counts.get(b, 0)
-    literal = ", ".join(f"CAST({o} AS BIGINT)" for o in offsets)
-    offset = F.expr(f"element_at(array({literal}), _key_bucket + 2)")
-    within = Window.partitionBy("_key_bucket").orderBy(key)
-    return tagged.select(
-        (offset + F.row_number().over(within)).cast("long").alias(key_name), *columns
+    tagged = df.withColumn("_cell", _cell(F.col(order_by), dtype))
+    counts = tagged.groupBy("_cell").agg(F.count(F.lit(1)).alias("_rows"))
+    within = Window.partitionBy("_cell").orderBy(F.col(order_by).asc_nulls_first())
+    ranked = tagged.withColumn("_place", F.row_number().over(within))
+    offsets = _offsets(counts, isinstance(dtype, T.NumericType))
+    return ranked.join(offsets, F.col("_cell").eqNullSafe(F.col("_c"))).select(
+        (F.lit(start - 1) + F.col("_offset") + F.col("_place")).cast("long").alias(key_name), *columns
     )
 
 

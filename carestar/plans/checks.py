@@ -171,7 +171,7 @@ def fact_drop_audit(
         .join(present(patients, "patient_id", "_pat_ok"), "patient_id", "left")
         .join(present(dim_provider, "provider_id", "_prov_ok"), "provider_id", "left")
         .join(provider_specialty, "provider_id", "left")
-        .join(F.broadcast(present(departments, "department_id", "_dept_ok")), "department_id", "left")
+        .join(present(departments, "department_id", "_dept_ok"), "department_id", "left")
     )
     flags = looked_up.select(
         "encounter_id",

@@ -34,29 +34,29 @@ def dim_patient(patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
 
 def dim_specialty(specialties: DataFrame) -> DataFrame:
     rows = specialties.select("specialty_id", "specialty_name", "specialty_code")
-    return assign_surrogate_keys(rows, "specialty_id", "specialty_key", buckets=1)
+    return assign_surrogate_keys(rows, "specialty_id", "specialty_key")
 
 
 def dim_department(departments: DataFrame) -> DataFrame:
     """Id and name only; floor and capacity are not carried into the warehouse."""
     rows = departments.select("department_id", "department_name")
-    return assign_surrogate_keys(rows, "department_id", "department_key", buckets=1)
+    return assign_surrogate_keys(rows, "department_id", "department_key")
 
 
 def dim_encounter_type(encounters: DataFrame) -> DataFrame:
     """Distinct type labels exactly as used ('ER' and 'ER ' differ); NULL gets its own row."""
     rows = encounters.select(F.col("encounter_type").alias("encounter_type_name")).distinct()
-    return assign_surrogate_keys(rows, "encounter_type_name", "encounter_type_key", buckets=1)
+    return assign_surrogate_keys(rows, "encounter_type_name", "encounter_type_key")
 
 
 def dim_diagnosis(diagnosis_codes: DataFrame) -> DataFrame:
     rows = diagnosis_codes.select("diagnosis_id", "icd10_code", "icd10_description")
-    return assign_surrogate_keys(rows, "diagnosis_id", "diagnosis_key", buckets=1)
+    return assign_surrogate_keys(rows, "diagnosis_id", "diagnosis_key")
 
 
 def dim_procedure(procedure_codes: DataFrame) -> DataFrame:
     rows = procedure_codes.select("procedure_id", "cpt_code", "cpt_description")
-    return assign_surrogate_keys(rows, "procedure_id", "procedure_key", buckets=1)
+    return assign_surrogate_keys(rows, "procedure_id", "procedure_key")
 
 
 def dim_provider(providers: DataFrame, specialties: DataFrame, departments: DataFrame) -> DataFrame:
@@ -67,10 +67,10 @@ def dim_provider(providers: DataFrame, specialties: DataFrame, departments: Data
     """
     rows = (
         providers.join(
-            F.broadcast(specialties.select("specialty_id", "specialty_name")), "specialty_id"
+            specialties.select("specialty_id", "specialty_name"), "specialty_id"
         )
         .join(
-            F.broadcast(departments.select("department_id", "department_name")),
+            departments.select("department_id", "department_name"),
             "department_id",
         )
         .select(
@@ -82,7 +82,7 @@ def dim_provider(providers: DataFrame, specialties: DataFrame, departments: Data
         )
     )
     return assign_surrogate_keys(
-        rows, "provider_id", "provider_key", bounds_from=providers.select("provider_id")
+        rows, "provider_id", "provider_key"
     )
 
 

@@ -78,11 +78,11 @@ def fact_rows(
         encounters.join(dims["dim_patient"].select("patient_id", "patient_key"), "patient_id")
         .join(provider_lookup(dims["dim_provider"], providers), "provider_id")
         .join(
-            F.broadcast(dims["dim_specialty"].select("specialty_id", "specialty_key")),
+            dims["dim_specialty"].select("specialty_id", "specialty_key"),
             "specialty_id",
         )
         .join(
-            F.broadcast(dims["dim_department"].select("department_id", "department_key")),
+            dims["dim_department"].select("department_id", "department_key"),
             "department_id",
         )
         .join(types, "encounter_type")
@@ -127,7 +127,7 @@ def fact_encounters(
         encounters, providers, encounter_diagnoses, encounter_procedures, billing, dims
     )
     keyed = assign_surrogate_keys(
-        rows, "encounter_id", "encounter_key", bounds_from=encounters.select("encounter_id")
+        rows, "encounter_id", "encounter_key"
     )
     return keyed.select(*FACT_COLUMNS)
 
@@ -141,11 +141,10 @@ def bridge_encounter_diagnoses(
     The diagnosis catalogue is a fixed-size list and is broadcast.
     """
     rows = encounter_diagnoses.join(fact_keys, "encounter_id").join(
-        F.broadcast(dim_diagnosis.select("diagnosis_id", "diagnosis_key")), "diagnosis_id"
+        dim_diagnosis.select("diagnosis_id", "diagnosis_key"), "diagnosis_id"
     )
     keyed = assign_surrogate_keys(
         rows, "encounter_diagnosis_id", "bridge_id",
-        bounds_from=encounter_diagnoses.select("encounter_diagnosis_id"),
     )
     return keyed.select(
         "bridge_id", "encounter_diagnosis_id", "encounter_id", "diagnosis_id",
@@ -158,11 +157,10 @@ def bridge_encounter_procedures(
 ) -> DataFrame:
     """Procedure links of loaded encounters with keys and the procedure's date key."""
     rows = encounter_procedures.join(fact_keys, "encounter_id").join(
-        F.broadcast(dim_procedure.select("procedure_id", "procedure_key")), "procedure_id"
+        dim_procedure.select("procedure_id", "procedure_key"), "procedure_id"
     )
     keyed = assign_surrogate_keys(
         rows, "encounter_procedure_id", "bridge_id",
-        bounds_from=encounter_procedures.select("encounter_procedure_id"),
     )
     return keyed.select(
         "bridge_id", "encounter_procedure_id", "encounter_id", "procedure_id",

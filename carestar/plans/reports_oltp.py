@@ -18,7 +18,7 @@ def provider_specialty(providers: DataFrame, specialties: DataFrame) -> DataFram
     grow with the data and are left to the planner (AQE broadcasts them while small).
     """
     return providers.select("provider_id", "specialty_id").join(
-        F.broadcast(specialties.select("specialty_id", "specialty_name")), "specialty_id"
+        specialties.select("specialty_id", "specialty_name"), "specialty_id"
     ).select("provider_id", "specialty_name")
 
 
@@ -30,19 +30,14 @@ def with_specialty(df: DataFrame, providers: DataFrame, specialties: DataFrame)
     """
     return (
         df.join(providers.select("provider_id", "specialty_id"), "provider_id")
-        .join(F.broadcast(specialties.select("specialty_id", "specialty_name")), "specialty_id")
+        .join(specialties.select("specialty_id", "specialty_name"), "specialty_id")
         .drop("specialty_id")
     )
 
 
 def sort_bounded(df: DataFrame, *order) -> DataFrame:
-    """Total order of a report whose size is bounded by code lists, not by data volume.
-
-    Aggregated reports have at most (months x specialties x types) or (diagnosis codes
-    x procedure codes) rows, so one sorted partition replaces range partitioning and
-    its sampling pass.
-    """
-    return df.repartition(1).sortWithinPartitions(*order)
+    """Total order of a report; free-text labels and code pairs may make it long."""
+    return df.orderBy(*order)
 
 
 def monthly_encounters_oltp(
@@ -110,10 +105,10 @@ def diagnosis_procedure_pairs_oltp(
     """
     known = encounters.select("encounter_id")
     dx = encounter_diagnoses.join(
-        F.broadcast(diagnosis_codes.select("diagnosis_id", "icd10_code")), "diagnosis_id"
+        diagnosis_codes.select("diagnosis_id", "icd10_code"), "diagnosis_id"
     ).join(known, "encounter_id", "left_semi")
     px = encounter_procedures.join(
-        F.broadcast(procedure_codes.select("procedure_id", "cpt_code")), "procedure_id"
+        procedure_codes.select("procedure_id", "cpt_code"), "procedure_id"
     )
     return code_pair_counts(
         dx, px, "encounter_id", "icd10_code", "cpt_code", "Number_of_visits_with_this_pair"

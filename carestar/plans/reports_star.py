@@ -20,7 +20,7 @@ from carestar.plans.reports_oltp import readmission_rate, sort_bounded
 
 def _with_labels(fact: DataFrame, dim_specialty: DataFrame, dim_encounter_type: DataFrame | None):
     out = fact.join(
-        F.broadcast(dim_specialty.select("specialty_key", "specialty_name")), "specialty_key"
+        dim_specialty.select("specialty_key", "specialty_name"), "specialty_key"
     )
     if dim_encounter_type is not None:
         # Type labels are free text, so their number is not bounded up front; AQE
@@ -94,10 +94,10 @@ def _bridge_codes(
     bridge_dx: DataFrame, bridge_px: DataFrame, dim_diagnosis: DataFrame, dim_procedure: DataFrame
 ):
     dx = bridge_dx.join(
-        F.broadcast(dim_diagnosis.select("diagnosis_key", "icd10_code")), "diagnosis_key"
+        dim_diagnosis.select("diagnosis_key", "icd10_code"), "diagnosis_key"
     )
     px = bridge_px.join(
-        F.broadcast(dim_procedure.select("procedure_key", "cpt_code")), "procedure_key"
+        dim_procedure.select("procedure_key", "cpt_code"), "procedure_key"
     )
     return dx, px
 
@@ -215,7 +215,7 @@ def complex_cases(fact: DataFrame, min_diagnoses: int = 3, min_procedures: int =
 def diagnoses_by_rank(bridge_dx: DataFrame, dim_diagnosis: DataFrame, sequence: int = 1) -> DataFrame:
     """Diagnoses of rank ``sequence`` per loaded encounter; repeats kept, NULL rank never matches."""
     return bridge_dx.where(F.col("diagnosis_sequence") == F.lit(sequence)).join(
-        F.broadcast(dim_diagnosis.select("diagnosis_key", "icd10_code", "icd10_description")),
+        dim_diagnosis.select("diagnosis_key", "icd10_code", "icd10_description"),
         "diagnosis_key",
     ).select("encounter_id", "icd10_code", "icd10_description")
 

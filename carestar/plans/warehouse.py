@@ -114,11 +114,11 @@ def verify_build(src: SourceTables, star: StarModel) -> list[str]:
     """Problems found in a stored build (empty when it may be published)."""
     tables = star.tables()
     results = run_concurrently({
-        "dupes": lambda: checks.check_unique(tables, checks.STAR_UNIQUE, nulls_once=True).limit(5).collect(),
+        "dupes": lambda: checks.check_unique(tables, checks.STAR_UNIQUE, nulls_once=True).groupBy("table_name", "column_name").count().collect(),
         "orphans": lambda: checks.check_foreign_keys(tables, checks.STAR_FOREIGN_KEYS).where("orphans > 0").collect(),
         "revenue": lambda: revenue_check(src, star.fact_encounters).first(),
     })
-    problems = [f"duplicate key {r.table_name}.{r.column_name}={r.key_value}" for r in results["dupes"]]
+    problems = [f"duplicate keys {r.table_name}.{r.column_name}: {r['count']}" for r in results["dupes"]]
     problems += [f"orphans {r.table_name}.{r.column_name}: {r.orphans}" for r in results["orphans"]]
     rev = results["revenue"]
     if not rev.agrees:

@@ -22,7 +22,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
     running = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
     # One row per input file: the driver already holds the file listing of this size.
-    return meta.join(F.broadcast(offsets), "_file").select(
+    return meta.join(offsets, "_file").select(
         *df.columns, (F.col("_off") + F.col("_row")).alias("_position")
     )
 

@@ -22,14 +22,15 @@ def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwr
 
     Rows are range-partitioned on the encounter date first, so each write task holds a
     contiguous span of days and writes into one or two month folders (few, large files
-    rather than one file per task and month), then sorted by date within each task so
+    rather than one file per task and month), then sorted by month and date within
+    each task (the month first, or the write would sort again and lose the dates) so
     Parquet row-group statistics on encounter_date are tight. With dynamic partition
     overwrite, a write replaces only the months it contains.
     """
     (
         fact.withColumn(MONTH, year_month("encounter_date"))
         .repartitionByRange("encounter_date", "encounter_id")
-        .sortWithinPartitions("encounter_date", "encounter_id")
+        .sortWithinPartitions(MONTH, "encounter_date", "encounter_id")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)

@@ -9,19 +9,30 @@ def test_keys_are_dense_ranks_whatever_the_partitioning(spark):
     ids = [7, 1000003, 5, 999, 12, 40, 41, 3_000_000_001, 2, 88] * 1
     base = spark.createDataFrame([(i,) for i in ids], "id long")
     expected = {v: k + 1 for k, v in enumerate(sorted(ids))}
-    for parts, buckets in ((1, 4), (5, 4), (3, 1), (7, 16)):
-        df = base.repartition(parts)
-        got = {r.id: r.k for r in assign_surrogate_keys(df, "id", "k", buckets=buckets).collect()}
-        assert got == expected
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, shuffles in ((1, 1), (5, 4), (7, 300)):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+            got = {r.id: r.k for r in assign_surrogate_keys(base.repartition(parts), "id", "k").collect()}
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_keys_over_many_blocks_of_cells_and_negative_ids(spark):
+    ids = [-5, -3_000_000_000, 0, 999_999, 1_000_000, 2_500_000_000, 9_000_000_000_000_000_000, 12]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = [r.id for r in assign_surrogate_keys(df, "id", "k").orderBy("k").collect()]
+    assert got == sorted(ids)
 
 
 def test_null_key_sorts_first_and_start_offsets_keys(spark):
     df = spark.createDataFrame([(None,), (3,), (1,)], "id long")
-    got = sorted((r.k, r.id) for r in assign_surrogate_keys(df, "id", "k", buckets=2, start=11).collect())
+    got = sorted((r.k, r.id) for r in assign_surrogate_keys(df, "id", "k", start=11).collect())
     assert got == [(11, None), (12, 1), (13, 3)]
 
 
-def test_string_keys_use_one_ordered_window(spark):
+def test_string_keys_follow_binary_order(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("B",)], "t string")
     got = [r.t for r in assign_surrogate_keys(df, "t", "k").orderBy("k").collect()]
     assert got == [None, "B", "a", "b"]
