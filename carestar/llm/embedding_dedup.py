@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.components import connected_components
-from carestar.llm.grouped import groups, in_blocks, smallest_connected
+from carestar.llm.grouped import dealt_in_pairs, groups, smallest_connected, with_blocks
 from carestar.llm.storage import stored
 
 #: Reference points. They are chosen from ten times as many vectors, drawn by a hash of
@@ -137,7 +137,7 @@ def near_vectors(
     fields = f"_kind long, _keys long, _label {name['_label']}, _vector array<double>"
     listed = kinds.select("_kind", "_keys", "_label", "_vector").mapInArrow(describe, f"{fields}, _one int, _two int, _near array<int>")
     keys = ["_label", "_length", "_one", "_two"]
-    dealt = in_blocks(listed.withColumn("_length", F.size("_vector")), keys, "_kind")
+    dealt = dealt_in_pairs(with_blocks(listed.withColumn("_length", F.size("_vector")), keys, "_kind"), keys)
     found = stored(dealt.mapInArrow(compare, "_kind long, _other long, _links long"), "vector-links")
     counts = found.groupBy("_kind").agg(F.sum("_links").alias("_links"))
     named = connected_components(found.select("_kind", "_other")).toDF("_kind", "_component")

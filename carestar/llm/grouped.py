@@ -39,25 +39,30 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def in_blocks(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
-    """Deal out groups so that every two rows of a group meet in some task.
-
-    A large group is cut into blocks by a hash of ``member``; each pair of blocks forms a
-    group of its own, numbered by the new int columns _i and _j; _block is a row's own
-    block. Rows of one block also meet in a group with _i = _j. The number of blocks
-    grows with the root of the group's size, and so do the rows that meet. Groups of one
-    row are left out. The result is partitioned and sorted by the keys and block pair;
-    key values must not be NULL.
+def with_blocks(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
+    """Cut large groups into blocks by a hash of ``member``: new int columns _blocks and _block.
+
+    The number of blocks grows with the root of the group's size, and so do the rows of a
+    pair of blocks. Groups of one row are left out; key values must not be NULL.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
     blocks = F.when(F.col("_rows") <= WHOLE_ROWS, 1).otherwise(F.ceil(F.sqrt(8 * F.col("_rows") / WHOLE_ROWS))).cast("int")
-    own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
-    split = rows.join(sizes, keys).withColumn("_blocks", blocks).withColumn("_block", own)
-    dealt = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    split = rows.join(sizes.select(*keys, blocks.alias("_blocks")), keys)
+    return split.withColumn("_block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+
+
+def dealt_in_pairs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal out rows with blocks so that every two rows of a group meet in some task.
+
+    Each pair of blocks forms a group of its own, numbered by the new int columns _i and
+    _j; rows of one block also meet in a group with _i = _j. The result is partitioned and
+    sorted by the keys and block pair.
+    """
+    dealt = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     dealt = dealt.withColumn("_i", F.least("_block", "_other")).withColumn("_j", F.greatest("_block", "_other"))
     order = [*keys, "_i", "_j"]
-    kept = [c for c in rows.columns if c not in keys]
-    return dealt.select(*order, *kept, "_block").repartition(*order).sortWithinPartitions(*order)
+    kept = [c for c in rows.columns if c not in keys and c != "_blocks"]
+    return dealt.select(*order, *kept).repartition(*order).sortWithinPartitions(*order)
 
 
 def smallest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.components import connected_components
-from carestar.llm.grouped import groups, in_blocks
+from carestar.llm.grouped import dealt_in_pairs, groups, with_blocks
 from carestar.llm.storage import stored
 
 _UPPER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -225,12 +225,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     cells = connected_components(agreeing.mapInArrow(neighbours, "a long, b long")).toDF("_set", "_cell")
     # One row of each set stands for its copies.
     chosen = described.where("_key is not null").groupBy("_set").agg(F.min("_key").alias("_key"))
-    chosen = stored(chosen.join(cells, "_set"), "cells")
+    chosen = stored(with_blocks(chosen.join(cells, "_set"), ["_cell"], "_set"), "cells")
     in_cells = documents.sparkSession.sparkContext.broadcast(_bitmap(chosen))
     hashed = source.where("_key is not null").withColumn("_bit", F.pmod(F.xxhash64("_key"), F.lit(BITMAP_BITS)))
     sets = hashed.mapInArrow(with_shingles, "_key long, _set long, _shingles binary").join(chosen, ["_key", "_set"])
-    sets = stored(sets.select("_cell", "_set", "_shingles"), "shingle-sets")
-    links = in_blocks(sets, ["_cell"], "_set").mapInArrow(joined, "a long, b long")
+    links = dealt_in_pairs(sets.select("_cell", "_set", "_shingles", "_blocks", "_block"), ["_cell"]).mapInArrow(joined, "a long, b long")
     named = connected_components(links).toDF("_set", "_linked")
     grouped = described.join(named, "_set", "left").withColumn("_linked", F.coalesce("_linked", "_set"))
     smallest = grouped.where("_linked is not null").groupBy("_linked").agg(F.min("_key").alias("_smallest"))
