@@ -85,9 +85,11 @@ def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     whose agreement says nothing; only a set with more of these than spares uses them.
     """
     keys = []
+    # Nearly three times the share of empty parts to expect of a band's smallest sets.
+    empty = 2.75 * math.exp(-0.8 * (100 + percent) / (3 * (100 - percent))) if percent < 100 else 0
     for number, top in _band(len(shingles), percent):
         differ = 2 * top * (100 - percent) // (100 + percent)
-        spare = 3 + differ // 10 if differ else 0
+        spare = 4 + int(empty * differ) if differ else 0
         parts = differ + 1 + spare
         part = (shingles >> np.uint64(20)) % np.uint64(parts)
         mixed = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
