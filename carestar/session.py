@@ -60,8 +60,7 @@ def configure_for_input(
 
     Shuffle partitions start at input / target size (bounded), and AQE coalesces them
     toward the same advisory size at run time, so partitions stay near the target
-    whether a stage shrinks (aggregates) or grows (many-to-many joins). Surrogate-key
-    bucket counts follow ``spark.sql.shuffle.partitions`` as well.
+    whether a stage shrinks (aggregates) or grows (many-to-many joins).
     """
     partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_partition_bytes)))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
