@@ -1,18 +1,18 @@
 """Documents whose word shingles overlap almost fully, joined exactly in Jaccard space.
 
 Most documents are far from all others, and then no choice of pivots tells them apart.
-So the space is first cut where no link can cross: shingles are dealt into more parts than
-two linked sets can differ in, and linked sets therefore agree in at least one part.
-Sets that agree in a part, directly or through others, form a cell. Each cell is then
-joined as a metric space: pivots divide it into Voronoi regions, sets near a boundary are
-copied to every region that the triangle inequality allows, and regions are divided again
-until they are small.
+So the space is first cut where no link can cross. Every task orders shingles alike, rare
+ones first. Linked sets lack so few of each other's shingles that the first one they share
+is near the front of both, and their sizes are close. Sets that share a front shingle and
+are of close size, directly or through others, form a cell; passages that many documents
+quote come last in the order and bring no cells together. Each cell is then joined as a
+metric space: pivots divide it into Voronoi regions, sets near a boundary are copied to
+every region that the triangle inequality allows, and regions are divided again until they
+are small.
 """
 
 from __future__ import annotations
 
-import math
-
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +32,11 @@ LEAF = 64
 PIVOTS = 8
 #: Size of the bitmap that tells tasks which keys may lie in a cell; a full one only filters less.
 BITMAP_BITS = 1 << 26
+#: Counters of shingles, one for all that share their highest bits. Shared counters only blur the order.
+COUNTERS = 1 << 22
+COUNTER_SHIFT = np.uint64(64 - 22)
+#: Counters are summed up in slices of this many.
+SLICE = 1 << 14
 
 
 class WordHashes(dict):
@@ -65,41 +70,16 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _band(size: int, percent: int) -> list[tuple[int, int]]:
-    """(number, largest size) of the size bands a set is compared in: its own, and the next if a partner may lie there."""
-    number = math.floor(math.log(size, 1.5) + 1e-9)
-    top = math.ceil(1.5 ** (number + 1)) - 1
-    while top < size:
-        number, top = number + 1, math.ceil(1.5 ** (number + 2)) - 1
-    bands = [(number, top)]
-    if 100 * size // percent > top:
-        bands.append((number + 1, math.ceil(1.5 ** (number + 2)) - 1))
-    return bands
-
-
-def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share at least one if ``percent`` of their union is common.
+def front_shingles(shingles: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, of which a linked set's own must hold at least one.
 
-    Within a band of sizes linked sets differ in at most ``differ`` shingles, so of more
-    parts than that one is equal in both. Spare parts make up for parts without shingles,
-    whose agreement says nothing; only a set with more of these than spares uses them.
+    Linked sets share ``percent`` of each one's shingles. If a set leaves out one shingle
+    less than that, its front reaches a shared one, in any order that all sets follow.
     """
-    keys = []
-    # Nearly three times the share of empty parts to expect of a band's smallest sets.
-    empty = 2.75 * math.exp(-0.8 * (100 + percent) / (3 * (100 - percent))) if percent < 100 else 0
-    for number, top in _band(len(shingles), percent):
-        differ = 2 * top * (100 - percent) // (100 + percent)
-        spare = 4 + int(empty * differ) if differ else 0
-        parts = differ + 1 + spare
-        part = (shingles >> np.uint64(20)) % np.uint64(parts)
-        mixed = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part.astype(np.int64), mixed ^ (mixed >> np.uint64(32)))
-        filled = np.bincount(part.astype(np.int64), minlength=parts) > 0
-        used = np.arange(parts) if (~filled).sum() > spare else np.flatnonzero(filled)
-        salted = (sums[used] ^ (used.astype(np.uint64) << np.uint64(40)) ^ np.uint64(number)) * np.uint64(0x94D049BB133111EB)
-        keys.append(salted ^ (salted >> np.uint64(30)))
-    return np.concatenate(keys).view(np.int64)
+    rank = commonness[(shingles >> COUNTER_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+    rank |= (shingles * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(8)
+    front = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.argsort(rank, kind="stable")[:front]]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -171,6 +151,24 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _commonness(counts: DataFrame) -> np.ndarray:
+    """Logarithms of the summed counters, a byte each: 4 MB, whatever the number of texts."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                part = np.frombuffer(pa.decompress(packed, 4 * SLICE, "zstd"), np.uint32)
+                sums[number] = sums.get(number, 0) + part.astype(np.int64)
+        logs = [np.minimum(255, 8 * np.log2(s + 1.0)).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(logs, pa.binary())], names=["_slice", "logs"])
+
+    found, logs = counts.repartition("_slice").mapInArrow(summed, "_slice int, logs binary").toArrow(), np.zeros(COUNTERS, np.uint8)
+    for number, part in zip(found["_slice"].to_pylist(), found["logs"].to_pylist()):
+        logs[number * SLICE : (number + 1) * SLICE] = np.frombuffer(part, np.uint8)
+    return logs
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, n_shingles, component_id) of every row: the smallest key that links lead to.
 
@@ -181,29 +179,50 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     source = documents.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, then the task's counters in slices."""
+        names, counters = ["_key", "n_shingles", "_set", "_slice", "_counts"], np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch.column(1).to_pylist()]
-            ids = [_set_id(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64())], names=["_key", "n_shingles", "_set"])
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                sets = [shingle_set(t, width) for t in part.column(1).to_pylist()]
+                for s in sets:
+                    np.add.at(counters, (s >> COUNTER_SHIFT).astype(np.int64), 1)
+                ids = [_set_id(s) if len(s) else None for s in sets]
+                none = [pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64()), *none], names=names)
+        slices = counters.reshape(-1, SLICE)
+        used = np.flatnonzero(slices.any(axis=1))
+        packed = [pa.compress(slices[i].tobytes(), "zstd", asbytes=True) for i in used]
+        none = [pa.nulls(len(used), pa.int64())] * 3
+        yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), pa.array(packed, pa.binary())], names=names)
+
+    def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                sets = [s for t in batch.column(1).slice(start, 500).to_pylist() if len(s := shingle_set(t, width))]
-                found = [agreement_keys(s, percent) for s in sets]
-                ids = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *found])), pa.array(ids)], names=["_agrees", "_set"])
+                found, ids, sizes = [np.empty(0, np.uint64)], [], []
+                for text in batch.column(1).slice(start, 500).to_pylist():
+                    shingles = shingle_set(text, width)
+                    if not len(shingles) or (name := _set_id(shingles)) in met:
+                        continue
+                    if len(met) > 1_000_000:
+                        met.clear()
+                    met.add(name)
+                    found.append(front_shingles(shingles, percent, commonness.value))
+                    ids.append(name)
+                    sizes.append(len(shingles))
+                each = [len(f) for f in found[1:]]
+                columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(sizes, np.int32), each), np.repeat(np.array(ids, np.int64), each)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_shingle", "_size", "_set"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = (None, None)
+        """Links between rows next to each other; a gap in size that no link spans ends a chain."""
+        last = [np.empty(0, np.int64)] * 3
         for batch in batches:
-            agrees, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            same = np.append(last[0] == agrees[0], agrees[1:] == agrees[:-1]) if len(batch) else np.empty(0, bool)
-            before = np.append(last[1] if same[:1].any() else 0, ids[:-1])[: len(ids)].astype(np.int64)
-            linked = same & (before != ids)
-            pairs = np.unique(np.stack([before[linked], ids[linked]], axis=1), axis=0)
+            shingle, size, ids = last = [np.append(before[-1:], np.asarray(c).astype(np.int64)) for before, c in zip(last, batch.columns)]
+            near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (ids[1:] != ids[:-1])
+            pairs = np.unique(np.stack([ids[:-1][near], ids[1:][near]], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-            last = (agrees[-1], ids[-1]) if len(batch) else last
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 3):
@@ -222,9 +241,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
                 ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["_key", "_set", "_shingles"])
 
-    described = stored(source.mapInArrow(describe, "_key long, n_shingles long, _set long"), "shingle-counts")
-    agreeing = source.mapInArrow(keyed, "_agrees long, _set long").repartition("_agrees").sortWithinPartitions("_agrees", "_set")
-    cells = connected_components(agreeing.mapInArrow(neighbours, "a long, b long")).toDF("_set", "_cell")
+    rows = stored(source.mapInArrow(describe, "_key long, n_shingles long, _set long, _slice int, _counts binary"), "shingle-counts")
+    described = rows.where("_slice is null").select("_key", "n_shingles", "_set")
+    commonness = documents.sparkSession.sparkContext.broadcast(_commonness(rows.where("_slice is not null").select("_slice", "_counts")))
+    sharing = source.mapInArrow(fronts, "_shingle long, _size int, _set long").repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_set")
+    cells = connected_components(sharing.mapInArrow(neighbours, "a long, b long")).toDF("_set", "_cell")
     # One row of each set stands for its copies.
     chosen = described.where("_key is not null").groupBy("_set").agg(F.min("_key").alias("_key"))
     chosen = stored(with_blocks(chosen.join(cells, "_set"), ["_cell"], "_set"), "cells")
