@@ -37,13 +37,15 @@ COUNTERS = 1 << 22
 COUNTER_SHIFT = np.uint64(64 - 22)
 #: Counters are summed up in slices of this many.
 SLICE = 1 << 14
+#: Words and sets that a worker remembers; workers keep this memory between jobs.
+REMEMBERED = 200_000
 
 
 class WordHashes(dict):
     """64-bit hashes of words, kept for the words met so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -205,7 +207,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
                     shingles = shingle_set(text, width)
                     if not len(shingles) or (name := _set_id(shingles)) in met:
                         continue
-                    if len(met) > 1_000_000:
+                    if len(met) > REMEMBERED:
                         met.clear()
                     met.add(name)
                     found.append(front_shingles(shingles, percent, commonness.value))

@@ -22,7 +22,7 @@ _CHUNK = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]")
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _BLANK = re.compile(f"[{_SPACE}]")
 #: Words whose ids a worker keeps; at about 250 bytes each.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 #: Characters of text whose new words are encoded in one go.
 TEXT_AT_ONCE = 4_000_000
 
