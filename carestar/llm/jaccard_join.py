@@ -2,10 +2,10 @@
 
 Most documents are far from all others, and then no choice of pivots tells them apart.
 So the space is first cut where no link can cross. Every task orders shingles alike, rare
-ones first. Linked sets lack so few of each other's shingles that the first one they share
-is near the front of both, and their sizes are close. Sets that share a front shingle and
-are of close size, directly or through others, form a cell; passages that many documents
-quote come last in the order and bring no cells together. Each cell is then joined as a
+ones first. Linked sets lack so few of each other's shingles that two neighbours in this
+order stay neighbours near the front of both, and their sizes are close. Sets that share
+such a pair and are of close size, directly or through others, form a cell; passages that
+many documents quote come last in the order and bring no cells together. Each cell is then joined as a
 metric space: pivots divide it into Voronoi regions, sets near a boundary are copied to
 every region that the triangle inequality allows, and regions are divided again until they
 are small.
@@ -72,16 +72,20 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def front_shingles(shingles: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set, of which a linked set's own must hold at least one.
+def front_pairs(shingles: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
+    """Keys for the first neighbours in a set's rare-first order; linked sets share at least one.
 
-    Linked sets share ``percent`` of each one's shingles. If a set leaves out one shingle
-    less than that, its front reaches a shared one, in any order that all sets follow.
+    The start of the order counts as a neighbour of the first shingle. A shingle that only
+    one of two sets has parts at most two pairs of its own set and one of the other. Where
+    ``percent`` of the union is common, that leaves a pair whole among the first
+    2 * (100 - percent) % and one more, in any order that all sets follow.
     """
     rank = commonness[(shingles >> COUNTER_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(56)
     rank |= (shingles * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(8)
-    front = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    return shingles[np.argsort(rank, kind="stable")[:front]]
+    front = 2 * (100 - percent) * len(shingles) // 100 + 1
+    first = shingles[np.argsort(rank, kind="stable")[:front]]
+    mixed = (np.append(np.uint64(0), first[:-1]) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ (mixed >> np.uint64(31))) + first
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -174,10 +178,12 @@ def _commonness(counts: DataFrame) -> np.ndarray:
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, n_shingles, component_id) of every row: the smallest key that links lead to.
 
-    Two texts link when ``percent`` of their united shingles are common. A text without
+    Two texts link when ``percent`` (over 50) of their united shingles are common. A text without
     words, or NULL, links with nothing. Rows with a NULL key get a NULL component and
     don't name one. Rows that share a key share its links. Result columns are long.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be over 50 and at most 100")
     source = documents.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,19 +216,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
                     if len(met) > REMEMBERED:
                         met.clear()
                     met.add(name)
-                    found.append(front_shingles(shingles, percent, commonness.value))
+                    found.append(front_pairs(shingles, percent, commonness.value))
                     ids.append(name)
                     sizes.append(len(shingles))
                 each = [len(f) for f in found[1:]]
                 columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(sizes, np.int32), each), np.repeat(np.array(ids, np.int64), each)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_shingle", "_size", "_set"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_pair", "_size", "_set"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between rows next to each other; a gap in size that no link spans ends a chain."""
         last = [np.empty(0, np.int64)] * 3
         for batch in batches:
-            shingle, size, ids = last = [np.append(before[-1:], np.asarray(c).astype(np.int64)) for before, c in zip(last, batch.columns)]
-            near = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (ids[1:] != ids[:-1])
+            pair, size, ids = last = [np.append(before[-1:], np.asarray(c).astype(np.int64)) for before, c in zip(last, batch.columns)]
+            near = (pair[1:] == pair[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (ids[1:] != ids[:-1])
             pairs = np.unique(np.stack([ids[:-1][near], ids[1:][near]], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -246,7 +252,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     rows = stored(source.mapInArrow(describe, "_key long, n_shingles long, _set long, _slice int, _counts binary"), "shingle-counts")
     described = rows.where("_slice is null").select("_key", "n_shingles", "_set")
     commonness = documents.sparkSession.sparkContext.broadcast(_commonness(rows.where("_slice is not null").select("_slice", "_counts")))
-    sharing = source.mapInArrow(fronts, "_shingle long, _size int, _set long").repartition("_shingle").sortWithinPartitions("_shingle", "_size", "_set")
+    sharing = source.mapInArrow(fronts, "_pair long, _size int, _set long").repartition("_pair").sortWithinPartitions("_pair", "_size", "_set")
     cells = connected_components(sharing.mapInArrow(neighbours, "a long, b long")).toDF("_set", "_cell")
     # One row of each set stands for its copies.
     chosen = described.where("_key is not null").groupBy("_set").agg(F.min("_key").alias("_key"))

@@ -8,7 +8,7 @@ import pytest
 
 from carestar.llm.components import connected_components
 from carestar.llm.embedding_dedup import near_vectors
-from carestar.llm.jaccard_join import COUNTERS, front_shingles, metric_links, near_duplicates, one_of_each, shingle_set
+from carestar.llm.jaccard_join import COUNTERS, front_pairs, metric_links, near_duplicates, one_of_each, shingle_set
 from carestar.llm.repeated_text import repeat_digests, without_repeats
 from carestar.llm.suffix_sort import suffix_array
 
@@ -54,7 +54,7 @@ def test_near_duplicates_finds_every_link(spark, width, percent):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
     ]
     commonness = np.random.default_rng(width).integers(0, 9, COUNTERS).astype(np.uint8)
-    fronts = [set(front_shingles(shingle_set(t, width), percent, commonness).tolist()) if s else set() for t, s in zip(texts, sets, strict=True)]
+    fronts = [set(front_pairs(shingle_set(t, width), percent, commonness).tolist()) if s else set() for t, s in zip(texts, sets, strict=True)]
     assert all(fronts[i] & fronts[j] for i, j in linked)
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _set string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(rows, width, percent).collect()}
