@@ -19,6 +19,7 @@ from carestar.sources.sinks import (
     MONTH,
     full_refresh,
     read_month_partitioned_fact,
+    read_star_table,
     write_month_partitioned_fact,
 )
 from carestar.sources.tables import SourceTables
@@ -65,7 +66,10 @@ def new_fact_rows(
 
 
 def append_bridges(src: SourceTables, path: str, new_keys: DataFrame, dims: dict[str, DataFrame]) -> None:
-    """Append bridge rows of newly loaded encounters, ids continuing from the stored max."""
+    """Append bridge rows of newly loaded encounters, ids continuing from the stored max.
+
+    Encounters that have bridge rows already are left as they are.
+    """
     spark = src.spark
     for name, links, dim, plan in (
         ("bridge_encounter_diagnoses", src.encounter_diagnoses, dims["dim_diagnosis"],
@@ -75,7 +79,8 @@ def append_bridges(src: SourceTables, path: str, new_keys: DataFrame, dims: dict
     ):
         stored = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{path}/{name}")
         start = max_key(stored, "bridge_id")
-        rows = plan(links, new_keys, dim).withColumn("bridge_id", F.col("bridge_id") + F.lit(start))
+        missing = new_keys.join(stored.select("encounter_id"), "encounter_id", "left_anti")
+        rows = plan(links, missing, dim).withColumn("bridge_id", F.col("bridge_id") + F.lit(start))
         rows.write.mode("append").parquet(f"{path}/{name}")
 
 
@@ -84,7 +89,8 @@ def incremental_fact_load(src: SourceTables, path: str) -> DataFrame:
 
     Encounters entered late with an earlier date are not picked up (the documented
     limitation of a date high-water mark; ``lookback_fact_refresh`` covers them).
-    Returns the appended rows as stored.
+    The mark moves last, and encounters already stored are skipped, so a load that
+    stopped can be run again. Returns the rows dated after the mark as stored.
     """
     spark = src.spark
     fact_path = f"{path}/fact_encounters"
@@ -93,10 +99,13 @@ def incremental_fact_load(src: SourceTables, path: str) -> DataFrame:
     prior_max = max_key(stored, "encounter_key")
     new_encounters = src.encounters.where(F.col("encounter_date") > F.lit(hwm))
     dims = build_dimensions(src)
-    rows = new_fact_rows(src, new_encounters, dims, prior_max + 1)
+    known_days = read_star_table(spark, path, "dim_date").select("date_key")
+    dims["dim_date"].join(known_days, "date_key", "left_anti").write.mode("append").parquet(f"{path}/dim_date")
+    missing = new_encounters.join(stored.select("encounter_id"), "encounter_id", "left_anti")
+    rows = new_fact_rows(src, missing, dims, prior_max + 1)
     write_month_partitioned_fact(rows, fact_path, mode="append")
-    appended = read_month_partitioned_fact(spark, fact_path).where(
-        F.col("encounter_key") > prior_max
+    appended = read_month_partitioned_fact(spark, fact_path).join(
+        new_encounters.select("encounter_id"), "encounter_id", "left_semi"
     )
     append_bridges(src, path, appended.select("encounter_id", "encounter_key"), dims)
     new_hwm = new_encounters.agg(F.max("encounter_date").alias("m")).first()["m"]

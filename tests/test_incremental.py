@@ -1,9 +1,14 @@
 """Incremental and look-back fact loads against a full build."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from carestar import jobs
 from carestar.operators.keys import lower_median
+from carestar.plans import incremental, warehouse
+from carestar.session import fresh_path
+from carestar.sources.sinks import read_star_table
 from carestar.sources.tables import SourceTables
 
 NON_KEY = [
@@ -39,3 +44,18 @@ def test_lookback_matches_full_build_and_keeps_keys(spark, sf_dir):
     assert by_id(refreshed) == full
     keys = [r.encounter_key for r in refreshed.collect()]
     assert len(set(keys)) == len(keys)
+
+
+def test_incremental_load_can_run_again_and_knows_its_days(spark, sf_dir):
+    src = SourceTables(spark, sf_dir)
+    mark = src.encounters.agg(F.max("encounter_date")).first()[0] - timedelta(days=90)
+    path = fresh_path(spark, "rerun")
+    warehouse.write_star(src.with_tables(encounters=src.encounters.where(F.col("encounter_date") <= F.lit(mark))), path)
+    counts = []
+    for _ in range(2):  # the second run finds the old mark, as after a stop before the last step
+        incremental.write_watermark(spark, f"{path}/fact_encounters", mark)
+        incremental.incremental_fact_load(src, path)
+        counts.append([read_star_table(spark, path, t).count() for t in ("fact_encounters", "bridge_encounter_diagnoses", "bridge_encounter_procedures", "dim_date")])
+    assert counts[0] == counts[1]
+    fact = read_star_table(spark, path, "fact_encounters").where("date_key is not null")
+    assert fact.join(read_star_table(spark, path, "dim_date"), "date_key", "left_anti").count() == 0
