@@ -4,13 +4,16 @@ Sorting the suffixes of the whole corpus would repeat work on text that occurs o
 each string of the wanted length first gets an anchor, the least hash of the short strings
 in it: equal strings have equal anchors, and their starts lie equally far before them.
 Text whose anchor occurs nowhere else needs no sorting. What remains is dealt out by
-anchor in shards, and each shard is sorted by external induced sorting.
+anchor in shards, and each shard is sorted by external induced sorting. Where so many texts
+share an anchor that they would overfill a shard, their runs of starts are first cut in
+parts, and each part gets a longer anchor: all the text that its strings have in common.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from carestar.llm.suffix_sort import common_prefixes, suffix_array
 ANCHOR = 64
 #: Bytes of text in a shard, on average.
 SHARD_BYTES = 1 << 21
+#: Parts that a run of starts is cut in when its anchor is too common.
+PARTS = 7
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PART = 1 << 22
@@ -78,6 +83,22 @@ def anchored(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
             yield anchor, around - (1 << 63), first, last
 
 
+def divided(data: bytes, length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """Like ``anchored`` for the text of one run, in parts of up to ``width`` starts.
+
+    Parts begin at fixed distances before the run's anchor, and a part's own anchor is a hash
+    of the text that any string starting in it holds. So equal strings still have equal
+    anchors; with a width of one, only equal strings do.
+    """
+    place = int((_short_hashes(np.frombuffer(data, np.uint8)[:length]) >> np.uint64(32)).argmin())
+    last = len(data) - length
+    for near in range((place - last) // width * width, place + 1, width):  # distances near to far before the anchor
+        far = min(near + width - 1, length - ANCHOR)
+        a, b = max(place - far, 0), min(place - near, last)
+        common = xxhash.xxh3_64_intdigest(data[place - near : place - far + length], seed=near)
+        yield common - (1 << 63), xxhash.xxh3_64_intdigest(data[a : b + length], seed=place - a) - (1 << 63), a, b
+
+
 def repeated_starts(texts: list[bytes], sizes: np.ndarray, length: int) -> list[np.ndarray]:
     """For each text, which of its first ``sizes`` starts begin a string that starts elsewhere too."""
     symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + 2
@@ -121,12 +142,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield _frame(rows, names, types)
 
 
-def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(_text, _runs): where repeated strings start, for texts with any, as (_first, _last) pairs.
 
     ``texts`` has the columns _text (a hash of the text), _row (equal for one copy of the
     text only, as far as keys tell rows apart), _kept (the least _row of the text) and
-    _body, the text itself. Copies of a text count as one.
+    _body, the text itself. Copies of a text count as one. No anchor brings more than
+    ``shard_bytes`` to a shard.
     """
     run = "struct<_first: long, _last: long>"
 
@@ -138,6 +160,12 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
                 rows += [(r["_shard"], number, r["_first"], data[r["_first"] : r["_last"] + length]) for r in runs]
             yield _frame(rows, ["_shard", "_text", "_first", "_window"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()])
 
+    def divide(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)
+            rows = [(anchor, around, number, first + a, first + b) for number, first, data in found for anchor, around, a, b in divided(data, length, width)]
+            yield _frame(rows, ["_anchor", "_around", "_text", "_first", "_last"], [pa.int64()] * 5)
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 1):
             held = group["_window"].to_pylist()
@@ -146,24 +174,39 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             rows = [(number, first + a, first + b) for number, first, own in starts for a, b in _runs(own)]
             yield _frame(rows, ["_text", "_first", "_last"], [pa.int64()] * 3)
 
+    def cut_out(wanted: DataFrame) -> DataFrame:
+        """The text around runs of starts (_shard, _text, _first, _last)."""
+        wanted = wanted.groupBy("_text").agg(F.collect_list(F.struct("_shard", "_first", "_last")).alias("_wanted"))
+        return kept.join(stored(wanted, "unsure-runs"), "_text").mapInArrow(windows, "_shard long, _text long, _first long, _window binary")
+
     fields = "_anchor long, _around long, _text long, _first long, _last long"
     bodies = texts.select("_text", "_body").where(F.octet_length("_body") >= length)
+    kept = texts.where(F.col("_row").eqNullSafe(F.col("_kept"))).select("_text", "_body")
     found = stored(bodies.mapInArrow(lambda batches: _anchors(batches, length), fields).dropDuplicates(), "anchors")
     one = F.min(F.struct("_text", "_first", "_last")).alias("_one")
-    around = found.groupBy("_anchor", "_around").agg(F.count("*").alias("_times"), one)
-    kinds = around.groupBy("_anchor").agg(F.count("*").alias("_kinds"), F.min("_times").alias("_least"), F.max("_times").alias("_most"))
-    shared = stored(around.join(kinds.where("_kinds > 1 or _most > 1"), "_anchor"), "shared-anchors")
-    # Surroundings that occur twice are repeated as a whole.
-    whole = found.join(shared.where("_times > 1").select("_anchor", "_around"), ["_anchor", "_around"]).select("_text", "_first", "_last")
-    # Others may share a part: one copy of each goes to the shard of its anchor.
-    unsure = shared.where("_kinds > 1 and _least = 1").select("_anchor", "_one.*")
-    total = unsure.agg(F.sum(F.col("_last") - F.col("_first") + length)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("_anchor"), F.lit(total // SHARD_BYTES + 1)).alias("_shard")
-    wanted = unsure.groupBy("_text").agg(F.collect_list(F.struct(shard, "_first", "_last")).alias("_wanted"))
-    kept = texts.where(F.col("_row").eqNullSafe(F.col("_kept"))).select("_text", "_body")
-    cut = kept.join(stored(wanted, "unsure-runs"), "_text").mapInArrow(windows, "_shard long, _text long, _first long, _window binary")
-    dealt = cut.repartition("_shard").sortWithinPartitions("_shard")
-    runs = whole.union(dealt.mapInArrow(sort, "_text long, _first long, _last long"))
+    size = F.col("_one._last") - F.col("_one._first") + length
+    whole, unsure, total, width = [], [], 0, length - ANCHOR + 1
+    while True:
+        around = found.groupBy("_anchor", "_around").agg(F.count("*").alias("_times"), one)
+        kinds = around.groupBy("_anchor").agg(
+            F.count("*").alias("_kinds"), F.min("_times").alias("_least"), F.max("_times").alias("_most"), F.sum(size).alias("_bytes")
+        )
+        shared = stored(around.join(kinds.where("_kinds > 1 or _most > 1"), "_anchor"), "shared-anchors")
+        # Surroundings that occur twice are repeated as a whole.
+        whole.append(found.join(shared.where("_times > 1").select("_anchor", "_around"), ["_anchor", "_around"]).select("_text", "_first", "_last"))
+        # Others may share a part: one copy of each goes to the shard of its anchor, if they fit.
+        others, fits = shared.where("_kinds > 1 and _least = 1"), F.col("_bytes") <= shard_bytes
+        unsure.append(others.where(fits).select("_anchor", "_one.*"))
+        fitting, rest = others.agg(F.sum(F.when(fits, size)), F.count(F.when(~fits, 1))).first()
+        total += fitting or 0
+        if not rest:
+            break
+        width = -(-width // PARTS)
+        common = cut_out(others.where(~fits).select(F.lit(0).cast("long").alias("_shard"), "_one.*"))
+        found = stored(common.mapInArrow(lambda batches, width=width: divide(batches, width), fields), "divided-runs")
+    shard = F.pmod(F.xxhash64("_anchor"), F.lit(total // shard_bytes + 1)).alias("_shard")
+    dealt = cut_out(reduce(DataFrame.union, unsure).select(shard, "_text", "_first", "_last")).repartition("_shard").sortWithinPartitions("_shard")
+    runs = reduce(DataFrame.union, whole).union(dealt.mapInArrow(sort, "_text long, _first long, _last long"))
     return runs.groupBy("_text").agg(F.collect_list(F.struct("_first", "_last")).cast(f"array<{run}>").alias("_runs"))
 
 

@@ -1,15 +1,18 @@
 """Near copies, repeated passages and near vectors against brute force on made-up rows."""
 
 import hashlib
+import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from carestar.llm import repeated_text
 from carestar.llm.components import connected_components
 from carestar.llm.embedding_dedup import near_vectors
 from carestar.llm.jaccard_join import COUNTERS, front_pairs, metric_links, near_duplicates, one_of_each, shingle_set
-from carestar.llm.repeated_text import repeat_digests, without_repeats
+from carestar.llm.repeated_text import repeat_digests, repeated_starts, without_repeats
 from carestar.llm.suffix_sort import suffix_array
 
 WORDS = [f"w{i}" for i in range(2000)]
@@ -112,6 +115,29 @@ def test_repeated_strings_are_removed_exactly(spark):
     assert cut[10] is None and cut[12] == "short" and cut[3] == "" and cut[1] == texts[1]
 
 
+@pytest.mark.parametrize("size", [20, 60])
+def test_a_passage_in_very_many_texts_overfills_no_shard(spark, monkeypatch, tmp_path, size):
+    draw = random.Random(size)
+    passage = " ".join(draw.choices(WORDS, k=size))  # shorter and longer than the wanted length
+    texts = [" ".join([*draw.choices(WORDS, k=30), passage, *draw.choices(WORDS, k=30)]) for _ in range(150)]
+    length, most = 200, 8_000
+
+    def watched(held, sizes, length):
+        with open(tmp_path / f"{os.getpid()}", "a") as sizes_seen:
+            print(sum(map(len, held)), file=sizes_seen)
+        return repeated_starts(held, sizes, length)
+
+    monkeypatch.setattr(repeated_text, "repeated_starts", watched)
+    rows = spark.createDataFrame([(i, t, hash(t), i, i) for i, t in enumerate(texts)], "doc_id long, _body string, _text long, _row long, _kept long")
+    found = {r._text: r._runs for r in repeated_text.repeated_runs(rows, length, most).collect()}
+    assert all(int(n) <= 4 * most for seen in tmp_path.iterdir() for n in seen.read_text().split())
+    bodies = [t.encode() for t in texts]
+    times = Counter(b[i : i + length] for b in bodies for i in range(len(b) - length + 1))
+    for text, body in zip(texts, bodies, strict=True):
+        starts = {i for r in found.get(hash(text), ()) for i in range(r._first, r._last + 1)}
+        assert starts == {i for i in range(len(body) - length + 1) if times[body[i : i + length]] > 1}
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     centre = draw.normal(size=(3, 16))
