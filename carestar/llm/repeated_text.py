@@ -34,6 +34,8 @@ PARTS = 7
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PART = 1 << 22
+#: Fills up short words; UTF-8 never has this byte.
+_FILL = b"\xff"
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -43,6 +45,17 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 1 << 16), _powers(_INVERSE, 1 << 16)
 
 
+def filled(text: str, word_bytes: int) -> bytes:
+    """The text in UTF-8, with words under ``word_bytes`` bytes filled up to that."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    if word_bytes < 2:
+        return data.tobytes()
+    space = np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    missing = np.maximum(word_bytes - (edges[1::2] - edges[::2]), 0)
+    return np.insert(data, np.repeat(edges[1::2], missing), _FILL[0]).tobytes()
+
+
 def _short_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each string of ``ANCHOR`` bytes."""
     up, down = (_UP, _DOWN) if len(data) < len(_UP) else (_powers(_BASE, len(data) + 1), _powers(_INVERSE, len(data) + 1))
@@ -128,12 +141,12 @@ def _frame(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], length: int, word_bytes: int) -> Iterator[pa.RecordBatch]:
     names, types = ["_anchor", "_around", "_text", "_first", "_last"], [pa.int64()] * 5
     for batch in batches:
         rows, size = [], 0
         for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            data = text.encode()
+            data = filled(text, word_bytes)
             rows += [(anchor, around, number, first, last) for anchor, around, first, last in anchored(data, length)]
             size += len(data)
             if size > 1 << 23:
@@ -142,13 +155,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield _frame(rows, names, types)
 
 
-def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES, word_bytes: int = 1) -> DataFrame:
     """(_text, _runs): where repeated strings start, for texts with any, as (_first, _last) pairs.
 
     ``texts`` has the columns _text (a hash of the text), _row (equal for one copy of the
     text only, as far as keys tell rows apart), _kept (the least _row of the text) and
     _body, the text itself. Copies of a text count as one. No anchor brings more than
-    ``shard_bytes`` to a shard.
+    ``shard_bytes`` to a shard. Places are those in the ``filled`` text.
     """
     run = "struct<_first: long, _last: long>"
 
@@ -156,7 +169,7 @@ def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES)
         for batch in batches:
             rows = []
             for number, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = text.encode()
+                data = filled(text, word_bytes)
                 rows += [(r["_shard"], number, r["_first"], data[r["_first"] : r["_last"] + length]) for r in runs]
             yield _frame(rows, ["_shard", "_text", "_first", "_window"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()])
 
@@ -180,9 +193,9 @@ def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES)
         return kept.join(stored(wanted, "unsure-runs"), "_text").mapInArrow(windows, "_shard long, _text long, _first long, _window binary")
 
     fields = "_anchor long, _around long, _text long, _first long, _last long"
-    bodies = texts.select("_text", "_body").where(F.octet_length("_body") >= length)
+    bodies = texts.select("_text", "_body").where((F.octet_length("_body") + 1) * (word_bytes + 1) >= 2 * (length + 1))
     kept = texts.where(F.col("_row").eqNullSafe(F.col("_kept"))).select("_text", "_body")
-    found = stored(bodies.mapInArrow(lambda batches: _anchors(batches, length), fields).dropDuplicates(), "anchors")
+    found = stored(bodies.mapInArrow(lambda batches: _anchors(batches, length, word_bytes), fields).dropDuplicates(), "anchors")
     one = F.min(F.struct("_text", "_first", "_last")).alias("_one")
     size = F.col("_one._last") - F.col("_one._first") + length
     whole, unsure, total, width = [], [], 0, length - ANCHOR + 1
@@ -230,12 +243,12 @@ def _remaining(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-def _with_runs(documents: DataFrame, length: int, key: str, text: str) -> DataFrame:
+def _with_runs(documents: DataFrame, length: int, key: str, text: str, word_bytes: int = 1) -> DataFrame:
     """The rows with _body, and _copies and _runs of texts that repeat anything."""
     body = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select("*", body.alias("_body"), F.xxhash64(body).alias("_text"), F.col(key).alias("_row"))
     copies = stored(texts.groupBy("_text").agg(F.count("*").alias("_copies"), F.min("_row").alias("_kept")), "text-copies")
-    runs = repeated_runs(texts.join(copies.select("_text", "_kept"), "_text"), length)
+    runs = repeated_runs(texts.join(copies.select("_text", "_kept"), "_text"), length, word_bytes=word_bytes)
     repeats = copies.join(runs, "_text", "left").where("_copies > 1 or _runs is not null").select("_text", "_copies", "_runs")
     return texts.join(stored(repeats, "repeated-runs"), "_text", "left").drop("_text", "_row")
 
@@ -260,10 +273,11 @@ def repeat_digests(documents: DataFrame, length: int = 400, key: str = "doc_id",
     return found.mapInArrow(digest, f"`{key}` {dict(documents.dtypes)[key]}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows and columns, with repeated strings cut out of the text.
+def without_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", word_bytes: int = 1) -> DataFrame:
+    """All rows and columns, with repeated strings of ``length`` bytes cut out of the text.
 
-    A character that a cut would split goes with it. A NULL text stays NULL.
+    Words under ``word_bytes`` bytes count as that many, so that a passage of many short
+    words is as long as one of longer words: with 7, any 51 words have over 400 bytes. A character that a cut would split goes with it. A NULL text stays NULL.
     """
     place = documents.columns.index(text)
     names = documents.columns
@@ -273,12 +287,12 @@ def without_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id"
             texts = []
             needed = (batch.column(i).to_pylist() for i in (place, len(names), len(names) + 1))
             for body, copies, runs in zip(*needed, strict=True):
-                data = (body or "").encode()
+                data = filled(body or "", word_bytes)
                 spans = _spans(len(data), copies or 1, runs, length)
-                texts.append(_remaining(data, spans).decode(errors="ignore") if spans else body)
+                texts.append(_remaining(data, spans).replace(_FILL, b"").decode(errors="ignore") if spans else body)
             columns = list(batch.columns[: len(names)])
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    found = _with_runs(documents, length, key, text).select(*names, "_copies", "_runs")
+    found = _with_runs(documents, length, key, text, word_bytes).select(*names, "_copies", "_runs")
     return found.mapInArrow(cut, documents.schema)

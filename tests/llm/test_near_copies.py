@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from carestar.llm import repeated_text
 from carestar.llm.components import connected_components
 from carestar.llm.embedding_dedup import near_vectors
@@ -115,6 +116,18 @@ def test_repeated_strings_are_removed_exactly(spark):
     assert cut[10] is None and cut[12] == "short" and cut[3] == "" and cut[1] == texts[1]
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    draw = random.Random(8)
+    passage, short = " ".join(draw.choices("abcdefgh", k=51)), " ".join(draw.choices("abcdefgh", k=40))
+    own = [" ".join(draw.choices(WORDS, k=30)) for _ in range(6)]
+    texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}", f"{own[4]}\n{short}\n", f"{short}\n{own[5]}", None]
+    rows = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, rows, "").collect()}
+    assert passage[:20] not in cut[0] + cut[1] and passage[-20:] not in cut[0] + cut[1]
+    assert all(text[6:-6] in cut[i // 2] for i, text in enumerate(own[:4]))  # neighbours may share a letter
+    assert [cut[i] for i in (2, 3, 4)] == texts[2:]
+
+
 @pytest.mark.parametrize("size", [20, 60])
 def test_a_passage_in_very_many_texts_overfills_no_shard(spark, monkeypatch, tmp_path, size):
     draw = random.Random(size)
