@@ -54,6 +54,14 @@ class Document:
         lines = [line for line in self.text.encode().split(b"\n") if line.split(None, 1)]
         return len(lines) - len(set(lines))
 
+    @cached_property
+    def n_dup_line_words(self) -> int:
+        """Words in lines that equal an earlier line."""
+        if not self.n_dup_lines:
+            return 0
+        lines = Counter(self.text.encode().split(b"\n"))
+        return sum((times - 1) * len(line.split()) for line, times in lines.items() if times > 1)
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words inside any eight words in a row that occur twice or more in the text."""
@@ -97,7 +105,7 @@ RULES = (
     Rule("too_short", lambda d: len(d.words) < 20),
     Rule("repeated_passages", lambda d: 100 * d.n_repeat_words > 30 * len(d.words)),
     Rule("many_symbols", lambda d: d.n_symbols > 0.1 * len(d.words)),
-    Rule("repeated_lines", lambda d: d.n_dup_lines > 0.3 * (1 + d.text.count("\n"))),
+    Rule("repeated_lines", lambda d: d.n_dup_line_words > 0.3 * len(d.words)),
     Rule("odd_word_length", lambda d: not 2 * len(d.words) <= d.word_chars <= 15 * len(d.words)),
     Rule("few_letters", lambda d: len(_LETTER.findall(d.text)) < 0.6 * d.word_chars),
     Rule("one_word_repeated", lambda d: bool(d.words) and _common_word(d)),

@@ -151,3 +151,11 @@ def test_rule_order_never_changes_the_verdict(spark):
     report = {r.doc_id: r for r in quality_rules.quality_report(rows, "doc_id").collect()}
     assert report[5].n_repeat_words == 240 and report[5].n_dup_lines == 1 and report[5].base_failed and not report[5].kept
     assert report[0].kept and report[4].n_words == 0
+
+
+def test_one_short_repeated_line_rejects_no_document():
+    words = [f"word{chr(97 + i % 26)}x{chr(97 + i // 26)}" for i in range(120)]
+    title, menu = "a short title line", "\n".join(["home news contact"] * 12)
+    rule = next(r for r in quality_rules.RULES if r.name == "repeated_lines")
+    assert not rule.rejects(quality_rules.Document("\n".join([title, " ".join(words), title])))
+    assert rule.rejects(quality_rules.Document(menu + "\n" + " ".join(words[:30])))
