@@ -25,8 +25,6 @@ PATH_RULES = (
     url_filter.PathRule("allow", "com", "/fr/"),
     url_filter.PathRule("block", "com", "/de/"),
 )
-#: Names that mark a host as a source of junk; hosts with one of them are put on the list.
-JUNK_HOST_TERMS = ("spam", "casino", "porn", "viagra", "linkfarm", "malware", "phishing")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,7 +72,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL: by the longest path rule, else by the list of junk hosts."""
     pages = _table(spark, folder, "pages").select("page_id", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"))
-    hosts = pages.select("host", F.col("host").rlike("|".join(JUNK_HOST_TERMS)).alias("junk"))
+    hosts = pages.select("host", url_filter.listed_host(F.col("host")).alias("junk"))
     judged = url_filter.with_membership(pages, "host", url_filter.cascade(hosts, "host", "junk"), "listed")
     host, path = F.col("host"), F.col("path")
     verdict = url_filter.longest_rule(PATH_RULES, host, path, lambda r: r.verdict)

@@ -8,7 +8,11 @@ is exact for all of them, and looking a key up needs no join.
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.storage import stored
+from carestar.llm.storage import open_input, stored
 
 #: Keys whose filters one task builds; their slice of the key space has filters of its own.
 KEYS_PER_SLICE = 1_000_000
 #: Filters up to this size are sent to all tasks at once; larger sets take several passes.
 BROADCAST_BYTES = 256 << 20
+#: Hosts and words in host names that mark sources of junk, by category.
+JUNK_HOSTS = os.path.join(os.path.dirname(os.path.abspath(__file__)), "junk_hosts.csv")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,6 +61,21 @@ def longest_rule(rules: tuple[PathRule, ...], host: Column, path: Column, value)
     return F.coalesce(*(F.when(rule.fits(host, path), F.lit(value(rule))) for rule in ordered))
 
 
+def listed_host(host: Column, table: str = JUNK_HOSTS) -> Column:
+    """Whether a table of categories names the host.
+
+    The CSV table has the columns category, match and value. A value matches as a ``host``
+    with its subdomains, as a ``word`` between dots and hyphens, or as any ``part`` of the name.
+    """
+    values: dict[str, list[str]] = {"host": [], "word": [], "part": []}
+    with open_input(table) as data:
+        for row in csv.DictReader(io.StringIO(data.read().decode())):
+            values[row["match"]].append(re.escape(row["value"].lower()))
+    forms = {"host": r"(^|\.)({})(:\d+)?$", "word": r"(^|[.-])({})($|[.:-])", "part": "({})"}
+    patterns = [forms[match].replace("{}", "|".join(own)) for match, own in values.items() if own]
+    return host.rlike("|".join(patterns)) if patterns else F.lit(False)
+
+
 def _places(first: np.ndarray, second: np.ndarray, level: int, hashes: int, bits: int) -> np.ndarray:
     """Bits of each key on one level, a row per key."""
     salt = np.uint64((level * 0x9E3779B97F4A7C15 + 1) & (2**64 - 1))

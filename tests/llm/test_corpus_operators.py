@@ -126,6 +126,14 @@ def test_filters_answer_exactly_for_every_key(spark):
     assert url_filter.with_membership(keys, "host", none, "listed").where("listed").count() == 0
 
 
+def test_junk_hosts_of_every_category_are_listed(spark):
+    junk = ["m.casino-win.example.com", "www.cheap-pills.example.com", "free-bets.example.com", "blog.adult-x.example.net", "ads-track.example.com",
+            "spam-farm.example.com", "stats.doubleclick.net:80", "malwarehost.example.org"]
+    good = ["threads.example.com", "alphabets.example.org", "essex.example.net", "notdoubleclick.net", "heads-up.example.com", ""]
+    table = spark.createDataFrame([(h,) for h in junk + good], "host string")
+    assert {r.host for r in table.where(url_filter.listed_host(F.col("host"))).collect()} == set(junk)
+
+
 def test_longest_path_rule_wins(spark):
     rules = (url_filter.PathRule("allow", "org", "/"), url_filter.PathRule("block", "x.org", "/a"))
     rows = [("http://X.org/ab?q", "x.org/a"), ("http://w.x.org/b", "org/"), ("http://xx.org/a", "org/"), ("http://x.org", None), ("x.org/a", None), (None, None)]
