@@ -269,7 +269,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
 
 
 def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows whose key is the smallest of its group of near copies, with all columns."""
-    found = near_duplicates(documents, width, percent, key, text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_dropped")).distinct()
-    return documents.join(dropped, documents[key] == F.col("_dropped"), "left_anti")
+    """One row of each group of near copies, with all columns.
+
+    It is the one with the smallest key, NULL after all others. Different texts may share a
+    key, and of rows with equal key and text one stays. Texts without words all stay.
+    """
+    named = documents.withColumn("_row", F.xxhash64(key, text))
+    found = near_duplicates(named, width, percent, "_row", text).where("n_shingles > 0")
+    found = found.groupBy("_row").agg(F.min("component_id").alias("_group"), F.count("*").alias("_times"))
+    rows = stored(found.join(named.select("_row", F.col(key).alias("_key")).distinct(), "_row"), "near-copies")
+    best = rows.groupBy("_group").agg(F.min(F.struct(F.col("_key").isNull(), "_key", "_row"))["_row"].alias("_best"))
+    dropped = rows.join(best, "_group").where("_row <> _best").select("_row")
+    kept = named.join(dropped, "_row", "left_anti")
+    repeated = rows.where("_times > 1").select("_row")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*documents.columns)

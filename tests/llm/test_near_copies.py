@@ -68,6 +68,17 @@ def test_near_duplicates_finds_every_link(spark, width, percent):
     assert kept == set(expected)
 
 
+def test_one_copy_stays_where_keys_repeat_or_are_missing(spark):
+    draw = random.Random(9)
+    a, b, c, d = (" ".join(draw.choices(WORDS, k=120)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " more"), (3, d), (None, c), (4, ""), (5, None)]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int")
+    kept = corpus_pipeline.near_copies(spark, table, "")
+    expected = Counter([(1, a), (None, b), (2, c), (3, d), (4, ""), (5, None)])
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == expected
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.repeated_passages(spark, kept, "").collect()) == expected
+
+
 def test_regions_connect_what_is_linked():
     base = random.Random(5).sample(range(10**6), 200)
     sets = [np.array(sorted({*base[i // 3 :], *range(i // 3)}), np.uint64) for i in range(300)]
