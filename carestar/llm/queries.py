@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import byte_bpe, embedding_dedup, jaccard_join, packing, quality_rules, repeated_text, sharding, token_files, url_filter, warc
+from carestar.llm import byte_bpe, collocations, embedding_dedup, jaccard_join, language_id, packing, quality_rules, repeated_text, sharding, token_files, url_filter, warc
 from carestar.llm.ranking import gapless_rank
 from carestar.llm.storage import shared_folder
 
@@ -116,3 +116,18 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur twice or more."""
     return repeated_text.repeat_digests(_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    found = collocations.top_collocations(collocations.collocations(_table(spark, folder, "documents")))
+    return found.select(F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    samples = language_id.learn_languages(documents.where(~held_out))
+    judged = language_id.identify_languages(documents, samples)
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("guess").alias("lang_pred"), F.col("margin").alias("score"), "accepted")
