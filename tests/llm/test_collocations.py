@@ -32,20 +32,21 @@ def plain_collocations(rows, longest, least):
 
 def test_filter_gives_back_all_keys_and_counts():
     rng = np.random.default_rng(1)
-    keys = np.concatenate([rng.integers(0, 1 << 63, 5000, dtype=np.uint64), np.array([0, 1, (1 << 64) - 1], np.uint64)])
-    assert (counting_filter.restore(counting_filter.permute(keys)) == keys).all()
-    for size in (0, 1, 2, 3, 1000, len(keys)):
-        permuted, _ = counting_filter.count_sorted(counting_filter.permute(keys[-size:] if size else keys[:0]))
-        counts = rng.integers(1, 600, len(permuted))
-        back = counting_filter.decode(counting_filter.encode(permuted, counts))
-        assert (back[0] == permuted).all() and (back[1] == counts).all()
+    for bits in (1, 2, 7, 33, 64):
+        keys = np.append(rng.integers(0, 1 << min(bits, 63), 5000, dtype=np.uint64), np.array([0, 1, (1 << bits) - 1], np.uint64))
+        assert (counting_filter.restore(counting_filter.permute(keys, bits), bits) == keys).all()
+        for size in (0, 1, 2, 3, 1000, len(keys)):
+            permuted, _ = counting_filter.count_sorted(counting_filter.permute(keys[:size], bits))
+            counts = rng.integers(1, 600, len(permuted))
+            back = counting_filter.decode(counting_filter.encode(permuted, counts, bits))
+            assert (back[0] == permuted).all() and (back[1] == counts).all()
 
 
 def test_merged_filters_add_up():
     many = np.random.default_rng(2).integers(0, 50, (4, 1000)).astype(np.uint64)
-    parts = [counting_filter.encode(*counting_filter.count_sorted(counting_filter.permute(p))) for p in many]
+    parts = [counting_filter.encode(*counting_filter.count_sorted(counting_filter.permute(p, 6)), 6) for p in many]
     keys, counts = counting_filter.merge(parts)
-    assert dict(zip(counting_filter.restore(keys).tolist(), counts.tolist())) == Counter(many.ravel().tolist())
+    assert dict(zip(counting_filter.restore(keys, 6).tolist(), counts.tolist())) == Counter(many.ravel().tolist())
 
 
 def test_phrases_match_a_plain_count(spark, monkeypatch):
