@@ -21,12 +21,18 @@ from carestar.plans import fact as fact_plans
 from carestar.plans import incremental
 from carestar.plans import reports_oltp as oltp
 from carestar.plans import reports_star as star_reports
+from carestar.plans import stored_reports
 from carestar.plans import warehouse
+from carestar.plans.encounter_types import load_encounter_types
+from carestar.plans.patient_history import encounter_patient_as_of as attributes_as_of
 from carestar.plans.patients import upsert_patient_dimension
+from carestar.plans.provider_activity import provider_activity_rollup as activity_rollup
+from carestar.plans.refresh import refresh_warehouse
 from carestar.plans.star import build_bridges, build_dimensions, star_from_sources
-from carestar.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from carestar.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, STAR_SCHEMAS, STAR_TABLES
 from carestar.session import fresh_path
 from carestar.sources import batches
+from carestar.sources import catalog
 from carestar.sources import ingest as ingest_plans
 from carestar.sources.sinks import MONTH, full_refresh, read_month_partitioned_fact, read_star_table
 from carestar.sources.tables import SourceTables, read_table
@@ -207,6 +213,12 @@ def revenue_by_month_star_with_year(spark: SparkSession, source_dir: str) -> Dat
     return star_reports.revenue_by_month_star_with_year(m.fact_encounters, m.dim_specialty)
 
 
+def provider_activity_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters, patients, stays and paid amounts per provider, with three levels of subtotals."""
+    m = star_from_sources(_src(spark, source_dir))
+    return activity_rollup(m.fact_encounters, m.dim_provider)
+
+
 def complex_cases(
     spark: SparkSession, source_dir: str, min_diagnoses: int = 3, min_procedures: int = 2
 ) -> DataFrame:
@@ -296,6 +308,28 @@ def encounters_in_range(
     return star_reports.encounters_in_range(stored, start, end)
 
 
+def stored_warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the warehouse, answer the four questions from its tables and return the stored answers."""
+    root = fresh_path(spark, "warehouse-reports")
+    refresh_warehouse(_src(spark, source_dir), root)
+    stored_reports.store_reports(spark, root)
+    return stored_reports.read_reports(spark, root)
+
+
+def create_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create both databases with all 21 tables, fill them, and list their columns."""
+    s, root = _src(spark, source_dir), fresh_path(spark, "databases")
+    catalog.create_database(spark, catalog.SOURCE_DATABASE, {t: SOURCE_SCHEMAS[t] for t in SOURCE_TABLES}, f"{root}/source")
+    catalog.create_database(spark, catalog.STAR_DATABASE, STAR_SCHEMAS, f"{root}/star")
+    warehouse.run_concurrently({
+        t: lambda t=t: catalog.fill_table(s.billing.dropDuplicates(["billing_id"]) if t == "billing" else s.table(t), catalog.SOURCE_DATABASE, t)
+        for t in SOURCE_TABLES
+    })
+    star = warehouse.write_star(s, f"{root}/load").tables()
+    warehouse.run_concurrently({t: lambda t=t: catalog.fill_table(star[t], catalog.STAR_DATABASE, t) for t in STAR_TABLES})
+    return catalog.describe_columns(spark, {"source": catalog.SOURCE_DATABASE, "star": catalog.STAR_DATABASE})
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -417,6 +451,16 @@ def scd2_patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def encounter_patient_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every encounter with the patient's attributes as they were at the time of the visit."""
+    return attributes_as_of(_src(spark, source_dir).encounters, scd2_patient_history(spark, source_dir))
+
+
+def encounter_type_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The encounter type dimension after all monthly loads, with the month that brought each label."""
+    return load_encounter_types(_src(spark, source_dir).encounters, fresh_path(spark, "encounter-types"))
+
+
 def _median_encounter_id(s: SourceTables):
     return lower_median(s.encounters, "encounter_id")
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from carestar.functions.columns import year_month
 from carestar.operators.keys import assign_surrogate_keys
+from carestar.operators.changes import changed_rows, with_new_keys
 from carestar.plans import fact as fact_plans
-from carestar.plans.star import build_dimensions
+from carestar.plans.refresh import NATURAL_KEYS, SURROGATE_KEYS
+from carestar.plans.star import build_one_dimension
 from carestar.schemas import FACT_COLUMNS, STAR_SCHEMAS
 from carestar.session import ensure_checkpoint_dir
 from carestar.sources.sinks import (
     MONTH,
+    append_rows,
     full_refresh,
     read_month_partitioned_fact,
     read_star_table,
@@ -43,6 +46,23 @@ def max_key(df: DataFrame, column: str) -> int:
     return df.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).first()["m"]
 
 
+def extend_dimensions(src: SourceTables, path: str) -> dict[str, DataFrame]:
+    """Add members that the stored dimensions lack, with keys above the stored ones.
+
+    Stored members keep their keys and values (``plans.refresh`` also applies changes to them).
+    Returns the stored dimensions.
+    """
+    for name in STAR_SCHEMAS:
+        if name.startswith("dim_"):
+            natural, surrogate = NATURAL_KEYS[name], SURROGATE_KEYS[name]
+            stored = read_star_table(src.spark, path, name)
+            new = changed_rows(stored, build_one_dimension(src, name), natural, surrogate, []).where("_added")
+            if surrogate:
+                new = with_new_keys(new, natural, surrogate, max_key(stored, surrogate))
+            append_rows(new.select(*stored.columns), f"{path}/{name}")
+    return {name: read_star_table(src.spark, path, name) for name in STAR_SCHEMAS if name.startswith("dim_")}
+
+
 def new_fact_rows(
     src: SourceTables, encounters: DataFrame, dims: dict[str, DataFrame], start_key: int
 ) -> DataFrame:
@@ -98,9 +118,7 @@ def incremental_fact_load(src: SourceTables, path: str) -> DataFrame:
     stored = read_month_partitioned_fact(spark, fact_path)
     prior_max = max_key(stored, "encounter_key")
     new_encounters = src.encounters.where(F.col("encounter_date") > F.lit(hwm))
-    dims = build_dimensions(src)
-    known_days = read_star_table(spark, path, "dim_date").select("date_key")
-    dims["dim_date"].join(known_days, "date_key", "left_anti").write.mode("append").parquet(f"{path}/dim_date")
+    dims = extend_dimensions(src, path)
     missing = new_encounters.join(stored.select("encounter_id"), "encounter_id", "left_anti")
     rows = new_fact_rows(src, missing, dims, prior_max + 1)
     write_month_partitioned_fact(rows, fact_path, mode="append")
@@ -138,7 +156,7 @@ def lookback_fact_refresh(src: SourceTables, path: str) -> DataFrame:
     fact_path = f"{path}/fact_encounters"
     stored = read_month_partitioned_fact(spark, fact_path)
     prior_max = max_key(stored, "encounter_key")
-    dims = build_dimensions(src)
+    dims = extend_dimensions(src, path)
     fresh = fact_plans.fact_rows(
         src.encounters, src.providers, src.encounter_diagnoses, src.encounter_procedures,
         src.billing, dims,

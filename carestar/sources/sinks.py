@@ -17,6 +17,11 @@ def full_refresh(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path``."""
+    df.write.mode("append").parquet(path)
+
+
 def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store the fact with one partition folder per encounter month ('yyyy-MM').
 

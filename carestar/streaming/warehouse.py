@@ -14,9 +14,10 @@ from carestar.plans.dimensions import DEFAULT_AS_OF
 from carestar.plans.incremental import max_key, new_fact_rows
 from carestar.plans.patients import DIM_COLUMNS, upsert_patient_dimension, winning_patient_updates
 from carestar.plans.warehouse import store_dimensions
-from carestar.schemas import STAR_SCHEMAS
+from carestar.schemas import FACT_COLUMNS, STAR_SCHEMAS
 from carestar.sources.sinks import (
     MONTH,
+    append_rows,
     full_refresh,
     read_month_partitioned_fact,
     read_star_table,
@@ -67,59 +68,54 @@ def fact_append(
     """Append fact rows (and their bridge rows) for encounters as they arrive.
 
     Each micro-batch is looked up against the stored dimensions and the complete
-    claim and link tables, then written in three steps (fact, two bridges). A small
-    append log records each finished step with the id range it used, so a batch
-    replayed after a stop redoes only the steps that did not finish, and new keys and
-    bridge ids continue from the logged maxima without scanning the stored tables.
-    Encounters already stored (checked in the batch's months only) are skipped.
+    claim and link tables, then written in three steps (fact, two bridges). Before a step
+    writes, a small log records the id range that it will use. A batch replayed after a stop
+    takes the same range, so each row gets the id it had, and adds only the rows that
+    the stopped attempt didn't write. Later batches continue above all logged ranges.
+    Encounters stored by earlier batches (checked in the batch's months only) are skipped.
     """
     spark = src.spark
     dims = {name: read_star_table(spark, path, name) for name in STAR_SCHEMAS if name.startswith("dim_")}
     fact_path = f"{path}/fact_encounters"
 
-    def last_ids() -> dict[str, int]:
-        log = _log_entries(spark, path)
-        found = {r.step: r.m for r in log.groupBy("step").agg(F.max("last_id").alias("m")).collect()}
-        if "fact" not in found:
-            found["fact"] = max_key(read_month_partitioned_fact(spark, fact_path), "encounter_key")
-        for name in BRIDGE_STEPS:
-            if name not in found:
-                stored = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{path}/{name}")
-                found[name] = max_key(stored, "bridge_id")
-        return found
+    def last_id(step: str, stored: DataFrame, id_column: str) -> int:
+        logged = _log_entries(spark, path).where(F.col("step") == step).agg(F.max("last_id").alias("m")).first()["m"]
+        return max_key(stored, id_column) if logged is None else logged
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        done = {r.step: r for r in _log_entries(spark, path).where(F.col("batch_id") == batch_id).collect()}
-        marks = last_ids()
+        ranges = {r.step: (r.first_id, r.last_id) for r in _log_entries(spark, path).where(F.col("batch_id") == batch_id).collect()}
+
+        def write_step(step: str, id_column: str, natural: str, stored: DataFrame, rows_from, write) -> tuple[int, int]:
+            first = ranges[step][0] if step in ranges else last_id(step, stored, id_column) + 1
+            rows = rows_from(first).persist()
+            if step not in ranges:
+                ranges[step] = (first, first + rows.count() - 1)
+                _record(spark, path, batch_id, step, *ranges[step])
+            written = stored.where(F.col(id_column) >= first).select(natural)
+            write(rows.join(written, natural, "left_anti"))
+            rows.unpersist()
+            return ranges[step]
+
         months = [r[0] for r in batch.select(year_month("encounter_date")).distinct().collect()]
-        nonnull = [m for m in months if m is not None]
-        in_months = read_month_partitioned_fact(spark, fact_path).where(
-            F.col(MONTH).isin(nonnull) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+        in_batch = F.col(MONTH).isin([m for m in months if m is not None]) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+        loaded = read_month_partitioned_fact(spark, fact_path)
+
+        def new_facts(first: int) -> DataFrame:
+            earlier = loaded.where(in_batch & (F.col("encounter_key") < first)).select("encounter_id")
+            return new_fact_rows(src, batch.join(earlier, "encounter_id", "left_anti"), dims, first)
+
+        first, last = write_step(
+            "fact", "encounter_key", "encounter_id", loaded, new_facts,
+            lambda rows: write_month_partitioned_fact(rows.select(*FACT_COLUMNS), fact_path, mode="append"),
         )
-        if "fact" in done:
-            first, last = done["fact"].first_id, done["fact"].last_id
-        else:
-            fresh = batch.join(in_months.select("encounter_id"), "encounter_id", "left_anti")
-            first = marks["fact"] + 1
-            rows = new_fact_rows(src, fresh, dims, first).persist()
-            last = first + rows.count() - 1
-            write_month_partitioned_fact(rows, fact_path, mode="append")
-            rows.unpersist()
-            _record(spark, path, batch_id, "fact", first, last)
-        keys = read_month_partitioned_fact(spark, fact_path).where(
-            F.col(MONTH).isin(nonnull) | (F.col(MONTH).isNull() if None in months else F.lit(False))
-        ).where(F.col("encounter_key").between(first, last)).select("encounter_id", "encounter_key")
+        keys = read_month_partitioned_fact(spark, fact_path).where(in_batch & F.col("encounter_key").between(first, last)).select("encounter_id", "encounter_key")
         for name, (links, dim, plan) in BRIDGE_STEPS.items():
-            if name in done:
-                continue
-            start = marks[name]
-            rows = plan(src.table(links), keys, dims[dim]).withColumn(
-                "bridge_id", F.col("bridge_id") + F.lit(start)
-            ).persist()
-            n = rows.count()
-            rows.write.mode("append").parquet(f"{path}/{name}")
-            rows.unpersist()
-            _record(spark, path, batch_id, name, start + 1, start + n)
+            stored = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{path}/{name}")
+            write_step(
+                name, "bridge_id", STAR_SCHEMAS[name].fieldNames()[1], stored,
+                lambda start, links=links, dim=dim, plan=plan: plan(src.table(links), keys, dims[dim]).withColumn("bridge_id", F.col("bridge_id") + F.lit(start - 1)),
+                lambda rows, name=name: append_rows(rows.select(*STAR_SCHEMAS[name].fieldNames()), f"{path}/{name}"),
+            )
 
     writer = encounters.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return run(writer, available_now)

@@ -1,6 +1,6 @@
 """Incremental and look-back fact loads against a full build."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from carestar.plans import incremental, warehouse
 from carestar.session import fresh_path
 from carestar.sources.sinks import read_star_table
 from carestar.sources.tables import SourceTables
+from tests.fixtures import base_rows, write_tables
 
 NON_KEY = [
     "date_key", "length_of_stay", "total_claim_amount", "total_allowed_amount",
@@ -59,3 +60,20 @@ def test_incremental_load_can_run_again_and_knows_its_days(spark, sf_dir):
     assert counts[0] == counts[1]
     fact = read_star_table(spark, path, "fact_encounters").where("date_key is not null")
     assert fact.join(read_star_table(spark, path, "dim_date"), "date_key", "left_anti").count() == 0
+
+
+def test_new_labels_and_patients_resolve_and_change_no_stored_key(spark, scratch):
+    rows = base_rows()
+    early = SourceTables(spark, write_tables(spark, f"{scratch}/early", rows))
+    rows["patients"].insert(0, (0, "New", "First", None, "F", "MRN0"))
+    rows["encounters"] += [(8, 0, 1, "Ambulatory", datetime(2026, 1, 1), None, 1), (9, 1, 1, "ER", datetime(2026, 1, 2), None, 1)]
+    path = f"{scratch}/stored"
+    before = {r.encounter_type_name: r.encounter_type_key for r in warehouse.write_star(early, path).dim_encounter_type.collect()}
+    incremental.write_watermark(spark, f"{path}/fact_encounters", datetime(2025, 6, 1))
+    incremental.incremental_fact_load(SourceTables(spark, write_tables(spark, f"{scratch}/late", rows)), path)
+    star = warehouse.read_built_star(spark, path)
+    after = {r.encounter_type_name: r.encounter_type_key for r in star.dim_encounter_type.collect()}
+    assert before.items() <= after.items() and after["Ambulatory"] > max(before.values())
+    named = star.fact_encounters.join(star.dim_encounter_type, "encounter_type_key").join(star.dim_patient, "patient_key")
+    assert {(r.encounter_id, r.encounter_type_name, r.patient_id) for r in named.where("encounter_id > 7").collect()} == {(8, "Ambulatory", 0), (9, "ER", 1)}
+    assert named.count() == star.fact_encounters.count()
