@@ -1,15 +1,18 @@
-"""Token ids of whole texts from a vocabulary file, with pieces encoded once and reused.
+"""Token ids of whole texts from a ``tokenizers`` vocabulary file.
 
-Both kinds of vocabulary used here split a text at white space before anything else, so a
-word with the blank before it is encoded alike wherever it stands. Each Python worker
-keeps the ids of the words it has met, up to a bounded number.
+Texts in Latin letters go through ``tiktoken``, which merges the same pairs in the same order
+several times faster and keeps nothing between texts. Others go through the ``tokenizers``
+library. Both kinds of vocabulary used here split a text at white space before anything else,
+so there a word with the blank before it is encoded once and reused, up to a bounded number.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -85,9 +88,72 @@ def _between(tokenizer, separator: str) -> Callable[[list[str]], Iterable[bytes]
     return encode
 
 
+_LATIN = [chr(c) for c in (*range(9, 14), *range(32, 127), *range(160, 256))]
+_ALL_LATIN = re.compile(f"[{re.escape(''.join(_LATIN))}]*").fullmatch
+#: Ends each word where a vocabulary tells word ends; texts in ``_LATIN`` don't hold it.
+_END = "\x01"
+_CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+
+
+def _class(kind: str) -> str:
+    return re.escape("".join(c for c in _LATIN if unicodedata.category(c)[0] == kind))
+
+
+def _token_bytes(token: str, suffix: str | None) -> bytes:
+    """A token's bytes. Files write printable bytes as their characters, the others as U+0100 and on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    ended = bool(suffix) and token.endswith(suffix)
+    plain = token[: -len(suffix)] if ended else token
+    return bytes(ord(c) if ord(c) < 256 else others[ord(c) - 256] for c in plain) + (_END.encode() if ended else b"")
+
+
+class LatinEncoder:
+    """Encodes texts in Latin letters by the merges of a byte-pair vocabulary file."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        suffix = model["end_of_word_suffix"]
+        ranks = {_token_bytes(token, suffix): number for token, number in model["vocab"].items()}
+        letters, digits = _class("L"), _class("N")
+        if suffix:
+            self._words = re.compile(f"{_CONTRACTIONS}|[{letters}]+|[{digits}]|[^\\s{letters}{digits}]+")
+            pattern = f"[^{_END}]+{_END}"
+        else:
+            self._words = None
+            pattern = rf"{_CONTRACTIONS}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s+(?!\S)|\s+"
+        self._encoding = tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if self._words:
+            text = "".join([word + _END for word in self._words.findall(text.lower())])
+        return _as_bytes(self._encoding.encode_ordinary(text))
+
+
+class TextEncoder:
+    """Ids of whole texts as little-endian unsigned 32-bit integers, one bytes object per text."""
+
+    def __init__(self, path: str):
+        self._latin, self._others = LatinEncoder(path), _library_words(path)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        texts = list(texts)
+        latin = [_ALL_LATIN(text) is not None for text in texts]
+        others = self._others.encode_all(text for text, plain in zip(texts, latin, strict=True) if not plain)
+        for text, plain in zip(texts, latin, strict=True):
+            yield self._latin.encode(text) if plain else next(others)
+
+
 @functools.cache
-def library_encoder(path: str) -> WordCache:
+def library_encoder(path: str) -> TextEncoder:
     """Encoder of a ``tokenizers`` JSON file; special tokens in a text are ordinary text."""
+    return TextEncoder(path)
+
+
+def _library_words(path: str) -> WordCache:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 

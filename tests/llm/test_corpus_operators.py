@@ -56,7 +56,7 @@ def test_byte_bpe_equals_the_library_and_decodes_back(documents, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_cache_equals_the_library(texts, name):
+def test_encoder_equals_the_library(texts, name):
     found = [np.frombuffer(ids, "<u4").tolist() for ids in library_encoder(vocabulary(name)).encode_all(t or "" for t in texts)]
     assert found == library_ids(name, texts)
 
