@@ -274,6 +274,9 @@ def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, key: st
     It is the one with the smallest key, NULL after all others. Different texts may share a
     key, and of rows with equal key and text one stays. Texts without words all stay.
     """
+    names = documents.columns
+    key, text = (f"c{names.index(c)}" for c in (key, text))
+    documents = documents.toDF(*(f"c{i}" for i in range(len(names))))  # own names can't clash with those used here
     named = documents.withColumn("_row", F.xxhash64(key, text))
     found = near_duplicates(named, width, percent, "_row", text).where("n_shingles > 0")
     found = found.groupBy("_row").agg(F.min("component_id").alias("_group"), F.count("*").alias("_times"))
@@ -284,4 +287,4 @@ def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, key: st
     repeated = rows.where("_times > 1").select("_row")
     if not repeated.isEmpty():
         kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return kept.select(*documents.columns)
+    return kept.select(*documents.columns).toDF(*names)

@@ -279,8 +279,10 @@ def without_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id"
     Words under ``word_bytes`` bytes count as that many, so that a passage of many short
     words is as long as one of longer words: with 7, any 51 words have over 400 bytes. A character that a cut would split goes with it. A NULL text stays NULL.
     """
-    place = documents.columns.index(text)
-    names = documents.columns
+    own_names = documents.columns
+    names = [f"c{i}" for i in range(len(own_names))]  # own names can't clash with those used here
+    place = own_names.index(text)
+    documents = documents.toDF(*names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,5 +296,5 @@ def without_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id"
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    found = _with_runs(documents, length, key, text, word_bytes).select(*names, "_copies", "_runs")
-    return found.mapInArrow(cut, documents.schema)
+    found = _with_runs(documents, length, names[own_names.index(key)], names[place], word_bytes).select(*names, "_copies", "_runs")
+    return found.mapInArrow(cut, documents.schema).toDF(*own_names)

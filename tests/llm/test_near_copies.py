@@ -123,7 +123,7 @@ def test_repeated_strings_are_removed_exactly(spark):
         spans = sum(g and not gone[j - 1] if j else g for j, g in enumerate(gone))
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(body), sum(gone), spans)
         assert found[i].kept_sha256 == hashlib.sha256(left).hexdigest()
-    cut = {r.doc_id: r.text for r in without_repeats(rows.drop("_copies"), length).collect()}
+    cut = {r.doc_id: r.text for r in without_repeats(rows, length).collect()}
     assert cut[10] is None and cut[12] == "short" and cut[3] == "" and cut[1] == texts[1]
 
 
@@ -177,3 +177,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i].n_links <= sum(a == i for a, _ in linked) for i in found)
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert near_vectors(table.where("vec_id < 0")).count() == 0
+
+
+def test_own_columns_keep_their_names_and_values(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    names = ["_row", "_group", "_copies", "_runs", "_text", "_body", "_key", "_kept", "c0"]
+    rows = spark.createDataFrame([(i, t, *range(i, i + len(names))) for i, t in enumerate([text, text, "other words", None])], ["doc_id", "text", *names])
+    expected = {r.doc_id: tuple(r)[2:] for r in rows.collect()}
+    kept = one_of_each(rows)
+    assert kept.columns == rows.columns and {r.doc_id: tuple(r)[2:] for r in kept.collect()} == {k: v for k, v in expected.items() if k != 1}
+    cut = without_repeats(rows)
+    assert cut.columns == rows.columns and {r.doc_id: tuple(r)[2:] for r in cut.collect()} == expected
