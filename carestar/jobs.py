@@ -25,6 +25,7 @@ from carestar.plans import stored_reports
 from carestar.plans import warehouse
 from carestar.plans.encounter_types import load_encounter_types
 from carestar.plans.patient_history import encounter_patient_as_of as attributes_as_of
+from carestar.plans import patient_days
 from carestar.plans.patients import upsert_patient_dimension
 from carestar.plans.provider_activity import provider_activity_rollup as activity_rollup
 from carestar.plans.refresh import refresh_warehouse
@@ -33,6 +34,7 @@ from carestar.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, STAR_SCHEMAS, STAR_T
 from carestar.session import fresh_path
 from carestar.sources import batches
 from carestar.sources import catalog
+from carestar.sources import clustered
 from carestar.sources import ingest as ingest_plans
 from carestar.sources.sinks import MONTH, full_refresh, read_month_partitioned_fact, read_star_table
 from carestar.sources.tables import SourceTables, read_table
@@ -219,6 +221,13 @@ def provider_activity_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity_rollup(m.fact_encounters, m.dim_provider)
 
 
+def rolling_unique_patients(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Store each day's patients per specialty; returns the exact counts of the last 30 days for every day."""
+    m, path = star_from_sources(_src(spark, source_dir)), fresh_path(spark, "patient_days")
+    patient_days.store_patient_days(m.fact_encounters, path)
+    return patient_days.rolling_unique_patients(patient_days.read_patient_days(spark, path, m.dim_specialty), days)
+
+
 def complex_cases(
     spark: SparkSession, source_dir: str, min_diagnoses: int = 3, min_procedures: int = 2
 ) -> DataFrame:
@@ -308,6 +317,14 @@ def encounters_in_range(
     return star_reports.encounters_in_range(stored, start, end)
 
 
+def encounter_clustered_tables(spark: SparkSession, source_dir: str, parts: int = 16, database: str = "hospital_clustered") -> DataFrame:
+    """Store the fact and bridges divided alike by encounter; returns each encounter's part and link rows."""
+    m = star_from_sources(_src(spark, source_dir))
+    tables = {name: getattr(m, name) for name in clustered.CLUSTERED_TABLES}
+    clustered.store_clustered(tables, database, fresh_path(spark, "clustered"), parts)
+    return clustered.encounter_parts(spark, database)
+
+
 def stored_warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the warehouse, answer the four questions from its tables and return the stored answers."""
     root = fresh_path(spark, "warehouse-reports")

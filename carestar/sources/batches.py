@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BATCH = "batch_no"
+BATCH, COMMIT = "batch_no", "first_batch"
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def with_file_position(df: DataFrame) -> DataFrame:
 
 
 def committed_batches(spark: SparkSession, target: str) -> DataFrame:
-    """Batch numbers already present in the target (one folder per committed batch)."""
+    """Batch numbers already present in the target."""
     try:
         return spark.read.parquet(target).select(BATCH).distinct()
     except AnalysisException:
@@ -36,41 +36,41 @@ def committed_batches(spark: SparkSession, target: str) -> DataFrame:
 
 
 def batch_append(
-    rows: DataFrame, target: str, batch_size: int = 1000, max_batches: int | None = None
+    rows: DataFrame, target: str, batch_size: int = 1000, max_batches: int | None = None, batches_per_commit: int = 100
 ) -> int:
     """Append ``rows`` (a Parquet scan) to ``target`` in consecutive batches of ``batch_size``.
 
-    Batch n holds the rows at file-order positions [n*batch_size, (n+1)*batch_size).
-    Each batch is written as its own partition folder ``batch_no=n`` with dynamic
-    partition overwrite, so the folders are the record of committed batches: a rerun
-    after a stop writes only the batches not yet present, and rewriting a batch
-    replaces it instead of duplicating it. ``max_batches`` bounds the batches written
-    by one call (to commit in smaller steps). Returns the number of batches written.
+    Batch n holds the rows at file-order positions [n*batch_size, (n+1)*batch_size) and is
+    committed whole or not at all. ``batches_per_commit`` batches share a commit and its files:
+    a stop loses at most these, while one file per batch would be far too many for a large table.
+    Each commit is a partition folder ``first_batch=n``, written with dynamic partition overwrite,
+    so that writing it again replaces it. Batch numbers are stored with the rows and are the
+    record of committed batches: a rerun writes only those not yet present. ``max_batches``
+    bounds the batches written by one call. Returns the number of batches written.
     """
-    spark = rows.sparkSession
     numbered = with_file_position(rows).withColumn(
         BATCH, F.floor(F.col("_position") / F.lit(batch_size)).cast("long")
     )
-    pending = numbered.join(committed_batches(spark, target), BATCH, "left_anti")
-    if max_batches is not None:
-        first = pending.agg(F.min(BATCH).alias("m")).first()["m"]
-        if first is None:
-            return 0
-        pending = pending.where(F.col(BATCH) < F.lit(first + max_batches))
-    pending = pending.persist()
-    written = pending.select(BATCH).distinct().count()
-    if written:
+    pending = numbered.join(committed_batches(rows.sparkSession, target), BATCH, "left_anti").persist()
+    first, last = pending.agg(F.min(BATCH), F.max(BATCH)).first()
+    if first is None:
+        pending.unpersist()
+        return 0
+    end = last + 1 if max_batches is None else min(last + 1, first + max_batches)
+    for start in range(first, end, batches_per_commit):
+        group = pending.where(F.col(BATCH).between(start, min(start + batches_per_commit, end) - 1))
         (
-            pending.repartition(BATCH)
+            group.repartitionByRange("_position")
             .sortWithinPartitions("_position")
             .drop("_position")
+            .withColumn(COMMIT, F.lit(start))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(COMMIT)
             .parquet(target)
         )
     pending.unpersist()
-    return written
+    return end - first
 
 
 # Reference SQL (DuckDB dialect): after the job the target holds exactly the source rows.

@@ -1,6 +1,7 @@
 """Batched appends resume without duplicates; ingest rejects schema drift."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carestar.sources.batches import batch_append
 from carestar.sources.ingest import ingest_source_tables
@@ -22,6 +23,24 @@ def test_batch_append_resumes_after_a_stop(spark, sf_dir, scratch):
     assert sorted(sizes)[-1] == 100
 
 
+def test_batches_before_a_stop_stay_committed(spark, sf_dir, scratch, monkeypatch):
+    billing, target, writes = read_table(spark, sf_dir, "billing"), f"{scratch}/claims", []
+    write = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == 3:
+            raise RuntimeError("stopped")
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(RuntimeError):
+        batch_append(billing, target, batch_size=100, batches_per_commit=4)
+    assert spark.read.parquet(target).count() == 800
+    assert batch_append(billing, target, batch_size=100, batches_per_commit=4) == -(-billing.count() // 100) - 8
+    assert as_multiset(spark.read.parquet(target).select(*billing.columns).collect()) == as_multiset(billing.collect())
+
+
 def test_schema_drift_is_rejected(spark, sf_dir, scratch):
     drifted = read_table(spark, sf_dir, "departments").withColumnRenamed("floor", "level")
     drifted.write.parquet(f"{scratch}/departments.parquet")
