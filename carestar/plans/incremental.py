@@ -20,6 +20,7 @@ from carestar.session import ensure_checkpoint_dir
 from carestar.sources.sinks import (
     MONTH,
     append_rows,
+    empty_months,
     full_refresh,
     read_month_partitioned_fact,
     read_star_table,
@@ -163,8 +164,8 @@ def lookback_fact_refresh(src: SourceTables, path: str) -> DataFrame:
     ).withColumn(MONTH, year_month("encounter_date"))
     compare = [c for c in fresh.columns if c != MONTH]
     changed = _differs(fresh, stored.select(*compare, MONTH), compare + [MONTH]).select(MONTH)
-    gone = _differs(stored.select(*compare, MONTH), fresh, ["encounter_id", MONTH]).select(MONTH)
-    months = changed.unionByName(gone).distinct()
+    gone = _differs(stored, fresh, ["encounter_id", MONTH]).select("encounter_id", MONTH).checkpoint()
+    months = changed.unionByName(gone.select(MONTH)).distinct()
     rebuilt = fresh.join(months, fresh[MONTH].eqNullSafe(months[MONTH]), "left_semi")
     keyed_old = rebuilt.join(stored.select("encounter_id", "encounter_key"), "encounter_id")
     new = rebuilt.join(stored.select("encounter_id"), "encounter_id", "left_anti")
@@ -173,8 +174,11 @@ def lookback_fact_refresh(src: SourceTables, path: str) -> DataFrame:
     replacement = keyed_old.select(*FACT_COLUMNS).unionByName(keyed_new.select(*FACT_COLUMNS))
     replacement = replacement.checkpoint()
     write_month_partitioned_fact(replacement, fact_path, mode="overwrite")
+    left = replacement.select(year_month("encounter_date").alias(MONTH)).distinct()
+    empty_months(spark, fact_path, _differs(gone.select(MONTH).distinct(), left, [MONTH]))
     refreshed = read_month_partitioned_fact(spark, fact_path)
-    _rebuild_bridges(src, path, refreshed, replacement.select("encounter_id"), dims)
+    affected = replacement.select("encounter_id").union(gone.select("encounter_id")).distinct()
+    _rebuild_bridges(src, path, refreshed, affected, dims)
     return refreshed.select(*FACT_COLUMNS)
 
 

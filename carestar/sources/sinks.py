@@ -43,6 +43,17 @@ def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwr
     )
 
 
+def empty_months(spark: SparkSession, path: str, months: DataFrame) -> None:
+    """Replace these months of a stored fact (one column, encounter_month) by an empty file each.
+
+    A dynamic overwrite replaces only months that it has rows for.
+    """
+    empty = spark.createDataFrame([], STAR_SCHEMAS["fact_encounters"])
+    for (month,) in months.collect():  # calendar months
+        folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        full_refresh(empty, f"{path}/{MONTH}={folder}")
+
+
 def read_month_partitioned_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored fact, keeping ``encounter_month`` for partition pruning."""
     schema = T.StructType(

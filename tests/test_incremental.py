@@ -77,3 +77,16 @@ def test_new_labels_and_patients_resolve_and_change_no_stored_key(spark, scratch
     named = star.fact_encounters.join(star.dim_encounter_type, "encounter_type_key").join(star.dim_patient, "patient_key")
     assert {(r.encounter_id, r.encounter_type_name, r.patient_id) for r in named.where("encounter_id > 7").collect()} == {(8, "Ambulatory", 0), (9, "ER", 1)}
     assert named.count() == star.fact_encounters.count()
+
+
+def test_lookback_forgets_encounters_that_are_gone(spark, scratch):
+    rows = base_rows()
+    rows["encounters"].append((8, 1, 1, "ER", None, None, 1))  # the only one without a date
+    path = f"{scratch}/stored"
+    warehouse.write_star(SourceTables(spark, write_tables(spark, f"{scratch}/early", rows)), path)
+    gone = {1, 2, 6, 8}  # two of January 2024, all of January 2025 and all without a date
+    for name, place in (("encounters", 0), ("encounter_diagnoses", 1), ("encounter_procedures", 1), ("billing", 1)):
+        rows[name] = [r for r in rows[name] if r[place] not in gone]
+    late = write_tables(spark, f"{scratch}/late", rows)
+    assert by_id(incremental.lookback_fact_refresh(SourceTables(spark, late), path)) == by_id(jobs.fact_encounters(spark, late))
+    assert all(read_star_table(spark, path, f"bridge_encounter_{kind}").count() == 0 for kind in ("diagnoses", "procedures"))
