@@ -155,12 +155,12 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, word_bytes: int) ->
         yield _frame(rows, names, types)
 
 
-def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES, word_bytes: int = 1) -> DataFrame:
+def repeated_runs(texts: DataFrame, copies: DataFrame, length: int, shard_bytes: int = SHARD_BYTES, word_bytes: int = 1) -> DataFrame:
     """(_text, _runs): where repeated strings start, for texts with any, as (_first, _last) pairs.
 
     ``texts`` has the columns _text (a hash of the text), _row (equal for one copy of the
-    text only, as far as keys tell rows apart), _kept (the least _row of the text) and
-    _body, the text itself. Copies of a text count as one. No anchor brings more than
+    text only, as far as keys tell rows apart) and _body, the text itself; ``copies`` has
+    _text and _kept, its least _row. Copies of a text count as one. No anchor brings more than
     ``shard_bytes`` to a shard. Places are those in the ``filled`` text.
     """
     run = "struct<_first: long, _last: long>"
@@ -190,11 +190,13 @@ def repeated_runs(texts: DataFrame, length: int, shard_bytes: int = SHARD_BYTES,
     def cut_out(wanted: DataFrame) -> DataFrame:
         """The text around runs of starts (_shard, _text, _first, _last)."""
         wanted = wanted.groupBy("_text").agg(F.collect_list(F.struct("_shard", "_first", "_last")).alias("_wanted"))
-        return kept.join(stored(wanted, "unsure-runs"), "_text").mapInArrow(windows, "_shard long, _text long, _first long, _window binary")
+        # Joined by row as well, so that the many copies of a common text are spread over tasks.
+        one_copy = stored(wanted.join(copies, "_text"), "unsure-runs").withColumnRenamed("_text", "_same")
+        found = texts.join(one_copy, (F.col("_text") == F.col("_same")) & F.col("_row").eqNullSafe(F.col("_kept")))
+        return found.select("_text", "_body", "_wanted").mapInArrow(windows, "_shard long, _text long, _first long, _window binary")
 
     fields = "_anchor long, _around long, _text long, _first long, _last long"
     bodies = texts.select("_text", "_body").where((F.octet_length("_body") + 1) * (word_bytes + 1) >= 2 * (length + 1))
-    kept = texts.where(F.col("_row").eqNullSafe(F.col("_kept"))).select("_text", "_body")
     found = stored(bodies.mapInArrow(lambda batches: _anchors(batches, length, word_bytes), fields).dropDuplicates(), "anchors")
     one = F.min(F.struct("_text", "_first", "_last")).alias("_one")
     size = F.col("_one._last") - F.col("_one._first") + length
@@ -248,7 +250,7 @@ def _with_runs(documents: DataFrame, length: int, key: str, text: str, word_byte
     body = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select("*", body.alias("_body"), F.xxhash64(body).alias("_text"), F.col(key).alias("_row"))
     copies = stored(texts.groupBy("_text").agg(F.count("*").alias("_copies"), F.min("_row").alias("_kept")), "text-copies")
-    runs = repeated_runs(texts.join(copies.select("_text", "_kept"), "_text"), length, word_bytes=word_bytes)
+    runs = repeated_runs(texts.select("_text", "_row", "_body"), copies.select("_text", "_kept"), length, word_bytes=word_bytes)
     repeats = copies.join(runs, "_text", "left").where("_copies > 1 or _runs is not null").select("_text", "_copies", "_runs")
     return texts.join(stored(repeats, "repeated-runs"), "_text", "left").drop("_text", "_row")
 

@@ -153,7 +153,7 @@ def test_a_passage_in_very_many_texts_overfills_no_shard(spark, monkeypatch, tmp
 
     monkeypatch.setattr(repeated_text, "repeated_starts", watched)
     rows = spark.createDataFrame([(i, t, hash(t), i, i) for i, t in enumerate(texts)], "doc_id long, _body string, _text long, _row long, _kept long")
-    found = {r._text: r._runs for r in repeated_text.repeated_runs(rows, length, most).collect()}
+    found = {r._text: r._runs for r in repeated_text.repeated_runs(rows.drop("_kept"), rows.select("_text", "_kept"), length, most).collect()}
     assert all(int(n) <= 4 * most for seen in tmp_path.iterdir() for n in seen.read_text().split())
     bodies = [t.encode() for t in texts]
     times = Counter(b[i : i + length] for b in bodies for i in range(len(b) - length + 1))
