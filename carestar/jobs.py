@@ -9,18 +9,24 @@ store tables write them under a fresh folder of the session's shared root
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.keys import assign_surrogate_keys, lower_median
 from carestar.operators.scd import scd2_history
+from carestar.plans import census
 from carestar.plans import checks
+from carestar.plans import code_sets
 from carestar.plans import dimensions as dims
+from carestar.plans import episodes
 from carestar.plans import fact as fact_plans
 from carestar.plans import incremental
+from carestar.plans import patient_index
 from carestar.plans import reports_oltp as oltp
 from carestar.plans import reports_star as star_reports
+from carestar.plans import research
 from carestar.plans import stored_reports
 from carestar.plans import warehouse
 from carestar.plans.encounter_types import load_encounter_types
@@ -228,6 +234,52 @@ def rolling_unique_patients(spark: SparkSession, source_dir: str, days: int = 30
     return patient_days.rolling_unique_patients(patient_days.read_patient_days(spark, path, m.dim_specialty), days)
 
 
+def readmission_rate_by_month(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """The star readmission rate per month of discharge and specialty."""
+    m = star_from_sources(_src(spark, source_dir))
+    return star_reports.readmission_rate_by_month(m.fact_encounters, m.dim_specialty, days)
+
+
+def care_episodes(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Each patient's visits joined into episodes of care, with their length and paid amount."""
+    m = star_from_sources(_src(spark, source_dir))
+    return episodes.care_episodes(m.fact_encounters, m.dim_patient, days)
+
+
+def department_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How full each department was on every day, against its capacity (source tables)."""
+    s = _src(spark, source_dir)
+    return census.department_census(s.encounters, s.departments)
+
+
+def frequent_code_sets(spark: SparkSession, source_dir: str, one_in: int = 1000) -> DataFrame:
+    """Sets of codes found together on at least one in ``one_in`` encounters, with their lift."""
+    m = star_from_sources(_src(spark, source_dir))
+    codes = code_sets.encounter_codes(m.bridge_encounter_diagnoses, m.bridge_encounter_procedures, m.dim_diagnosis, m.dim_procedure)
+    return code_sets.frequent_code_sets(codes, one_in)
+
+
+def master_patient_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the index of persons behind all patient registrations; returns the stored rows."""
+    s, path = _src(spark, source_dir), fresh_path(spark, "patient_index")
+    full_refresh(patient_index.master_patient_index(s.patients, s.patient_updates), path)
+    return spark.read.parquet(path)
+
+
+def research_extract(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Store the loaded encounters without anything that names a patient; returns the stored rows.
+
+    ``secret`` defaults to the session's setting ``spark.carestar.research.secret``. Without
+    one, a new secret is drawn and forgotten, so the extract can't be joined with others.
+    """
+    secret = secret or spark.conf.get("spark.carestar.research.secret", None) or secrets.token_hex(32)
+    m, path = star_from_sources(_src(spark, source_dir)), fresh_path(spark, "research_extract")
+    names = ("dim_patient", "dim_specialty", "dim_encounter_type", "dim_diagnosis", "dim_procedure")
+    bridges = m.bridge_encounter_diagnoses, m.bridge_encounter_procedures
+    full_refresh(research.research_extract(m.fact_encounters, {n: getattr(m, n) for n in names}, *bridges, secret), path)
+    return spark.read.parquet(path)
+
+
 def complex_cases(
     spark: SparkSession, source_dir: str, min_diagnoses: int = 3, min_procedures: int = 2
 ) -> DataFrame:

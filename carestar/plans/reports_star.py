@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import month_name, year_month
-from carestar.operators.intervals import stay_return_pairs
+from carestar.operators.intervals import returns_within, stay_return_pairs
 from carestar.operators.pairs import code_pair_counts
 from carestar.plans.reports_oltp import readmission_rate, sort_bounded
 
@@ -144,6 +144,28 @@ def readmission_rate_star(fact: DataFrame, dim_specialty: DataFrame, days: int =
     )
 
 
+def readmission_rate_by_month(fact: DataFrame, dim_specialty: DataFrame, days: int = 30) -> DataFrame:
+    """The rate of ``readmission_rate_star`` per month of discharge and specialty.
+
+    A visit counts once for each month and specialty whose stays it follows. Stays without a
+    discharge form groups with a NULL month and have no returns.
+    """
+    month = year_month("discharge_date").alias("month")
+    stays = _star_stays(fact, dim_specialty).select(
+        "patient_key", "discharge_date", F.struct(month, "specialty_name").alias("_group")
+    )
+    returns = returns_within(
+        stays, fact.select("encounter_key", "patient_key", "encounter_date"), entity="patient_key",
+        group="_group", discharge="discharge_date", start="encounter_date", visit_id="encounter_key", days=days,
+    )
+    both = stays.select("_group", F.lit(0).alias("_return")).union(returns.select("_group", F.lit(1)))
+    counts = both.groupBy("_group.month", "_group.specialty_name").agg(
+        F.count_if(F.col("_return") == 0).alias("index_admissions"), F.count_if(F.col("_return") == 1).alias("readmissions")
+    )
+    rate = F.col("readmissions") / F.col("index_admissions") * 100.0
+    return counts.withColumn("readmission_rate", rate).transform(sort_bounded, "month", "specialty_name")
+
+
 def readmission_pairs_star(fact: DataFrame, dim_specialty: DataFrame, days: int = 30) -> DataFrame:
     """Every (index stay, return) pair behind ``readmission_rate_star``, with days between."""
     stays = _star_stays(fact, dim_specialty).select(
@@ -342,6 +364,17 @@ FROM idx LEFT JOIN ret ON ret.specialty_name IS NOT DISTINCT FROM idx.specialty_
 ORDER BY 4 DESC
 """)
 
+READMISSION_RATE_BY_MONTH_SQL = _over_star(_STAR_PAIRS + """,
+idx AS (SELECT strftime(discharge_date, '%Y-%m') AS month, specialty_name, count(DISTINCT encounter_key) AS index_admissions
+        FROM stays GROUP BY 1, 2),
+ret AS (SELECT strftime(discharge_date, '%Y-%m') AS month, specialty_name, count(DISTINCT readmit_key) AS readmissions
+        FROM pairs GROUP BY 1, 2)
+SELECT idx.month, idx.specialty_name, idx.index_admissions, coalesce(ret.readmissions, 0) AS readmissions,
+       coalesce(ret.readmissions, 0) / idx.index_admissions * 100 AS readmission_rate
+FROM idx LEFT JOIN ret ON ret.month = idx.month AND ret.specialty_name IS NOT DISTINCT FROM idx.specialty_name
+ORDER BY 1, 2
+""")
+
 READMISSION_PAIRS_STAR_SQL = _over_star(_STAR_PAIRS + """
 SELECT index_encounter_id, readmit_encounter_id, specialty_name,
        CAST(encounter_date - discharge_date AS INTEGER) AS days_after
