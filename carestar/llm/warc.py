@@ -25,6 +25,9 @@ ARCHIVE_BYTES = 1 << 30
 #: Equal payloads of at least this many bytes are stored once.
 SHARED_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PAGES = ("response", "resource", "revisit")
+_OWN_ID = re.compile(r"<urn:page:(-?\d+)>")
+_BYTES = {"sha1": 20, "sha256": 32, "sha512": 64, "md5": 16}  # length of each digest that is verified
 _UNSAFE = re.compile(r"[\x00-\x20\x7f<>]")
 
 
@@ -37,8 +40,33 @@ def _record_id(page: int | None) -> str:
 
 
 def _page(record_id: str | None) -> int | None:
-    number = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page of an id that ``write_archives`` gave; NULL for others."""
+    own = _OWN_ID.fullmatch(record_id or "")
+    return int(own[1]) if own else None
+
+
+def _split_digest(stated: str) -> tuple[str, str]:
+    """Algorithm and hexadecimal value of a digest, which archives write in hexadecimal or base 32."""
+    algorithm, _, value = stated.partition(":")
+    algorithm, value = algorithm.lower().replace("-", ""), value.strip()
+    if algorithm in _BYTES and len(value) != 2 * _BYTES[algorithm]:
+        value = base64.b32decode(value.upper().rstrip("=") + "=" * (-len(value.rstrip("=")) % 8)).hex()
+    return algorithm, value.lower()
+
+
+def _agrees(stated: str | None, data: bytes) -> bool:
+    """Whether a stated digest is that of the data; a missing or unknown one says nothing against it."""
+    if not stated:
+        return True
+    algorithm, value = _split_digest(stated)
+    return algorithm not in _BYTES or hashlib.new(algorithm, data).hexdigest() == value
+
+
+def _sha1_hex(stated: str | None, payload: bytes | None) -> str | None:
+    algorithm, value = _split_digest(stated or "")
+    if algorithm == "sha1":
+        return value
+    return None if payload is None else hashlib.sha1(payload).hexdigest()
 
 
 def format_record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, date: str) -> bytes:
@@ -77,15 +105,16 @@ def _members(stream, chunk: int = 1 << 18) -> Iterator[bytes]:
 
 
 def _headers(lines: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in lines.decode().split("\r\n")[1:])
+    pairs = (line.partition(":") for line in lines.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
 def read_records(stream) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
     """(WARC headers, HTTP headers, payload) of each record of an archive, in order.
 
-    A record that is cut off, longer or shorter than it says, or whose digest differs
-    from its bytes raises ValueError.
+    Records of every type are given; those without an HTTP message have no HTTP headers and
+    their whole block as payload. A record that is cut off, longer or shorter than it says,
+    or whose digest differs from its bytes raises ValueError. Digests may be missing.
     """
     for record in _members(stream):
         end = record.find(b"\r\n\r\n")
@@ -94,10 +123,12 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], dict[str, str], bytes
         name = head.get("warc-record-id")
         if len(block) != int(head.get("content-length", -1)) or record[-4:] != b"\r\n\r\n":
             raise ValueError(f"record {name} isn't as long as it says")
-        if _digest(block) != head["warc-block-digest"]:
+        if not _agrees(head.get("warc-block-digest"), block):
             raise ValueError(f"record {name} is damaged: its digest differs")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        if head["warc-type"] == "response" and _digest(payload) != head["warc-payload-digest"]:
+        http, payload = b"", block
+        if head.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        if head.get("warc-type") != "revisit" and not _agrees(head.get("warc-payload-digest"), payload):
             raise ValueError(f"record {name} is damaged: its payload's digest differs")
         yield head, _headers(http), payload
 
@@ -147,14 +178,16 @@ def write_archives(pages: DataFrame, folder: str, date: str, page: str = "page_i
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the listed archives.
+    """One row per page in the listed archives: records of type response, resource or revisit.
 
     Columns: page_id, url, payload_bytes and payload_digest (lower-case hex SHA-1), both of
-    the full payload, record_type, refers_to and payload (NULL for a revisit).
+    the full payload, record_type, refers_to, payload (NULL for a revisit), record_id and
+    refers_to_id. Archives from elsewhere have ids of their own, so page_id and refers_to are
+    NULL there, as are a revisit's bytes and digest where the archive doesn't state them.
     """
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary, record_id string, refers_to_id string"
+    names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload", "record_id", "refers_to_id"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string(), pa.string()]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
@@ -164,11 +197,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
             rows, size = [], 0
             with open_input(file) as stream:
                 for head, http, payload in read_records(stream):
-                    full = head["warc-type"] == "response"
-                    digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
+                    if head.get("warc-type") not in _PAGES:
+                        continue
+                    full = payload if head["warc-type"] != "revisit" else None
+                    stated = http.get("content-length", "")
+                    length = len(payload) if full is not None else int(stated) if stated.isdigit() else None
+                    own, other = head.get("warc-record-id"), head.get("warc-refers-to")
                     rows.append((
-                        _page(head["warc-record-id"]), head["warc-target-uri"], int(http["content-length"]), digest,
-                        head["warc-type"], _page(head.get("warc-refers-to")), payload if full else None,
+                        _page(own), head.get("warc-target-uri"), length, _sha1_hex(head.get("warc-payload-digest"), full),
+                        head["warc-type"], _page(other), full, own, other,
                     ))
                     size += len(payload)
                     if size > 1 << 24:
