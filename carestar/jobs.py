@@ -24,6 +24,7 @@ from carestar.plans import episodes
 from carestar.plans import fact as fact_plans
 from carestar.plans import incremental
 from carestar.plans import patient_index
+from carestar.plans import readmission_risk as risk
 from carestar.plans import reports_oltp as oltp
 from carestar.plans import reports_star as star_reports
 from carestar.plans import research
@@ -240,6 +241,15 @@ def readmission_rate_by_month(spark: SparkSession, source_dir: str, days: int =
     return star_reports.readmission_rate_by_month(m.fact_encounters, m.dim_specialty, days)
 
 
+def readmission_risk(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2026, 1, 1), days: int = 30) -> DataFrame:
+    """Store a model of the stays before ``cutoff`` and score the later ones whose ``days`` have passed."""
+    m, path = star_from_sources(_src(spark, source_dir)), fresh_path(spark, "risk_model")
+    stays = risk.discharged_stays(m.fact_encounters, m.dim_patient, m.dim_specialty, days).checkpoint()
+    risk.train_risk_model(stays, cutoff, path, days)
+    latest = m.fact_encounters.agg(F.date_sub(F.max("encounter_date"), days)).first()[0]
+    return risk.score_stays(stays.where(F.col("discharge_date").between(F.lit(cutoff), F.lit(latest))), path)
+
+
 def care_episodes(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     """Each patient's visits joined into episodes of care, with their length and paid amount."""
     m = star_from_sources(_src(spark, source_dir))
