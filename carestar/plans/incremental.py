@@ -73,16 +73,14 @@ def new_fact_rows(
     only their rows are rolled up.
     """
     ids = encounters.select("encounter_id")
-    rows = fact_plans.fact_rows(
+    return fact_plans.fact_encounters(
         encounters,
         src.providers,
         src.encounter_diagnoses.join(ids, "encounter_id", "left_semi"),
         src.encounter_procedures.join(ids, "encounter_id", "left_semi"),
         src.billing.join(ids, "encounter_id", "left_semi"),
         dims,
-    )
-    return assign_surrogate_keys(rows, "encounter_id", "encounter_key", start=start_key).select(
-        *FACT_COLUMNS
+        start_key,
     )
 
 

@@ -33,8 +33,8 @@ def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwr
     overwrite, a write replaces only the months it contains.
     """
     (
-        fact.withColumn(MONTH, year_month("encounter_date"))
-        .repartitionByRange("encounter_date", "encounter_id")
+        fact.repartitionByRange("encounter_date", "encounter_id")
+        .withColumn(MONTH, year_month("encounter_date"))
         .sortWithinPartitions(MONTH, "encounter_date", "encounter_id")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

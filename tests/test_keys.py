@@ -38,6 +38,23 @@ def test_string_keys_follow_binary_order(spark):
     assert got == [None, "B", "a", "b"]
 
 
+def test_numbered_rows_are_dealt_out_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        keyed = assign_surrogate_keys(spark.range(100).withColumn("wide", F.lit("x")), "id", "k")
+        plan = keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_cell" in plan and "hashpartitioning(coalesce(_cell" not in plan
+
+
+def test_days_and_fractions_are_numbered_in_order(spark):
+    for kind, values in (("date", ["1969-12-30", "1970-01-02", "2024-02-29"]), ("double", ["-2.5", "-0.5", "0.25", "7.0"]), ("decimal(12,2)", ["-1.50", "0.25", "0.75"])):
+        df = spark.createDataFrame([(None,), *((v,) for v in reversed(values))], "v string").select(F.col("v").cast(kind).alias("v"))
+        assert [r.v for r in assign_surrogate_keys(df, "v", "k").orderBy("k").select(F.col("v").cast("string")).collect()] == [None, *values]
+
+
 def test_lower_median(spark):
     df = spark.range(1, 11).select((F.col("id") * 3).alias("v"))
     assert lower_median(df, "v") == 15
