@@ -16,7 +16,7 @@ from carestar.plans import fact as fact_plans
 from carestar.plans.refresh import NATURAL_KEYS, SURROGATE_KEYS
 from carestar.plans.star import build_one_dimension
 from carestar.schemas import FACT_COLUMNS, STAR_SCHEMAS
-from carestar.session import ensure_checkpoint_dir
+from carestar.session import fresh_path
 from carestar.sources.sinks import (
     MONTH,
     append_rows,
@@ -131,6 +131,13 @@ def incremental_fact_load(src: SourceTables, path: str) -> DataFrame:
     return appended.select(*FACT_COLUMNS)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder and read back."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _differs(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``a`` with no row of ``b`` equal on all ``columns`` (NULL equals NULL)."""
     cond = None
@@ -151,7 +158,6 @@ def lookback_fact_refresh(src: SourceTables, path: str) -> DataFrame:
     Returns the whole fact after the refresh.
     """
     spark = src.spark
-    ensure_checkpoint_dir(spark)
     fact_path = f"{path}/fact_encounters"
     stored = read_month_partitioned_fact(spark, fact_path)
     prior_max = max_key(stored, "encounter_key")
@@ -160,22 +166,31 @@ def lookback_fact_refresh(src: SourceTables, path: str) -> DataFrame:
         src.encounters, src.providers, src.encounter_diagnoses, src.encounter_procedures,
         src.billing, dims,
     ).withColumn(MONTH, year_month("encounter_date"))
-    compare = [c for c in fresh.columns if c != MONTH]
-    changed = _differs(fresh, stored.select(*compare, MONTH), compare + [MONTH]).select(MONTH)
-    gone = _differs(stored, fresh, ["encounter_id", MONTH]).select("encounter_id", MONTH).checkpoint()
-    months = changed.unionByName(gone.select(MONTH)).distinct()
-    rebuilt = fresh.join(months, fresh[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    keyed_old = rebuilt.join(stored.select("encounter_id", "encounter_key"), "encounter_id")
-    new = rebuilt.join(stored.select("encounter_id"), "encounter_id", "left_anti")
+    compare = [c for c in fresh.columns if c != "encounter_id"]
+    known = stored.select(F.col("encounter_id").alias("_id"), "encounter_key", F.struct(*compare).alias("_old"))
+    # Both states of every encounter, met once and kept: the stored months are about to be replaced.
+    both = _stored(
+        fresh.withColumn("_new", F.struct(*compare)).join(known, F.col("encounter_id") == F.col("_id"), "full").select(
+            "encounter_key", F.coalesce("encounter_id", "_id").alias("encounter_id"), *(F.col(f"_new.{c}").alias(c) for c in compare),
+            F.col("_new").isNull().alias("_gone"), F.col(f"_old.{MONTH}").alias("_old_month"),
+            (~F.col("_new").eqNullSafe(F.col("_old"))).alias("_differs"),
+        ),
+        "fact-states",
+    )
+    # Encounters that are no longer in the month they are stored in.
+    left_month = F.col("_gone") | ~F.col("_old_month").eqNullSafe(F.col(MONTH))
+    gone = both.where(F.col("encounter_key").isNotNull() & left_month).select("encounter_id", F.col("_old_month").alias(MONTH))
+    changed = both.where("_differs and not _gone").select(MONTH)
+    months = F.broadcast(changed.unionByName(gone.select(MONTH)).distinct())
+    rebuilt = both.where("not _gone").join(months, both[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+    new = rebuilt.where("encounter_key is null")
     keyed_new = assign_surrogate_keys(new, "encounter_id", "encounter_key", start=prior_max + 1)
-    # Cut lineage from the stored fact before overwriting its partitions.
-    replacement = keyed_old.select(*FACT_COLUMNS).unionByName(keyed_new.select(*FACT_COLUMNS))
-    replacement = replacement.checkpoint()
+    replacement = rebuilt.where("encounter_key is not null").select(*FACT_COLUMNS).unionByName(keyed_new.select(*FACT_COLUMNS))
     write_month_partitioned_fact(replacement, fact_path, mode="overwrite")
-    left = replacement.select(year_month("encounter_date").alias(MONTH)).distinct()
+    left = rebuilt.select(MONTH).distinct()
     empty_months(spark, fact_path, _differs(gone.select(MONTH).distinct(), left, [MONTH]))
     refreshed = read_month_partitioned_fact(spark, fact_path)
-    affected = replacement.select("encounter_id").union(gone.select("encounter_id")).distinct()
+    affected = rebuilt.select("encounter_id").union(gone.select("encounter_id"))
     _rebuild_bridges(src, path, refreshed, affected, dims)
     return refreshed.select(*FACT_COLUMNS)
 
@@ -196,5 +211,4 @@ def _rebuild_bridges(
         kept = stored.join(affected, "encounter_id", "left_anti")
         start = max_key(stored, "bridge_id")
         fresh = plan(links, keys, dim).withColumn("bridge_id", F.col("bridge_id") + F.lit(start))
-        combined = kept.unionByName(fresh.select(*stored.columns)).checkpoint()
-        full_refresh(combined, f"{path}/{name}")
+        full_refresh(_stored(kept.unionByName(fresh.select(*stored.columns)), name), f"{path}/{name}")
