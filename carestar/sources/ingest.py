@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.schemas import SOURCE_SCHEMAS
+from carestar.session import fresh_path
 from carestar.sources.tables import check_schema, read_table
 
 # References checked on ingest: table -> [(column, parent table, parent column)].
@@ -43,24 +44,25 @@ INGEST_REFERENCES: dict[str, list[tuple[str, str, str]]] = {
 INGEST_TABLES = list(SOURCE_SCHEMAS)
 
 
-def flag_dangling(df: DataFrame, refs, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add ``failed_reference``: comma-separated columns whose value has no parent (or NULL)."""
-    failures: list[Column] = []
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, so that the planner knows how small it is."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def flag_dangling(df: DataFrame, refs, parents: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
+    """Add ``failed_reference``: comma-separated columns whose value has no parent (or NULL).
+
+    The values without a parent are found first, on the one column of ``raw``. They are few as a
+    rule, so whole rows need not move to meet them.
+    """
     for i, (column, parent, parent_column) in enumerate(refs):
-        flag = f"_ok{i}"
-        keys = parents[parent].select(F.col(parent_column).alias(column)).distinct()
-        df = df.join(keys.withColumn(flag, F.lit(True)), column, "left")
-        failures.append(
-            F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(column))
-        )
-        df = df.withColumn(f"_fail{i}", failures[-1]).drop(flag)
-    fail_cols = [F.col(f"_fail{i}") for i in range(len(refs))]
-    out = df.withColumn("failed_reference", F.concat_ws(",", *fail_cols))
-    out = out.withColumn(
-        "failed_reference",
-        F.when(F.col("failed_reference") == "", F.lit(None)).otherwise(F.col("failed_reference")),
-    )
-    return out.drop(*[f"_fail{i}" for i in range(len(refs))])
+        values = raw.select(column).where(F.col(column).isNotNull()).distinct()
+        missing = _stored(values.join(parents[parent].select(F.col(parent_column).alias(column)), column, "left_anti"), "dangling")
+        df = df.join(missing.withColumn(f"_fail{i}", F.lit(column)), column, "left")
+    named = F.concat_ws(",", *(f"_fail{i}" for i in range(len(refs))))
+    return df.withColumn("failed_reference", F.when(named != "", named)).drop(*(f"_fail{i}" for i in range(len(refs))))
 
 
 def ingest_table(
@@ -74,9 +76,14 @@ def ingest_table(
     raw = read_table(spark, source_dir, name)
     columns = raw.columns
     key = columns[0]
-    kept = raw.dropDuplicates([key])
+    # Only rows whose id comes again are compared with others; NULL ids count as repeats.
+    repeated = _stored(
+        raw.groupBy(F.col(key).alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1 or _id is null"), "repeated-ids"
+    )
+    again = F.col(key).eqNullSafe(F.col("_id"))
+    kept = raw.join(repeated, again, "left_anti").unionByName(raw.join(repeated, again, "left_semi").dropDuplicates([key]))
     refs = INGEST_REFERENCES.get(name, [])
-    flagged = flag_dangling(kept, refs, parents) if refs else kept.withColumn(
+    flagged = flag_dangling(kept, refs, parents, raw) if refs else kept.withColumn(
         "failed_reference", F.lit(None).cast("string")
     )
     clean_path, quarantine_path = f"{target}/clean/{name}", f"{target}/quarantine/{name}"
@@ -88,31 +95,17 @@ def ingest_table(
         "failed_reference",
         F.to_json(F.struct(*columns)).alias("record"),
     ).write.mode("overwrite").parquet(quarantine_path)
-    # Three one-row counts, combined by a union and a grouped sum rather than a join.
-    parts = [
-        raw.select(F.lit(1).alias("_read"), F.lit(0).alias("_q"), F.lit(0).alias("_w"), F.col(key).alias("_id")),
-        spark.read.parquet(quarantine_path).select(
-            F.lit(0).alias("_read"), F.lit(1).alias("_q"), F.lit(0).alias("_w"),
-            F.lit(None).cast("long").alias("_id"),
-        ),
-        spark.read.schema(SOURCE_SCHEMAS[name]).parquet(clean_path).select(
-            F.lit(0).alias("_read"), F.lit(0).alias("_q"), F.lit(1).alias("_w"),
-            F.lit(None).cast("long").alias("_id"),
-        ),
-    ]
-    counts = reduce(DataFrame.unionByName, parts).agg(
-        F.sum("_read").alias("rows_read"),
-        F.count_distinct("_id").alias("_distinct"),
-        F.sum("_q").alias("rows_quarantined"),
-        F.sum("_w").alias("rows_written"),
-    )
-    return counts.select(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
-        (F.coalesce(F.col("rows_read"), F.lit(0)) - F.col("_distinct")).cast("long").alias("duplicate_rows"),
-        F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("long").alias("rows_quarantined"),
-        F.coalesce(F.col("rows_written"), F.lit(0)).cast("long").alias("rows_written"),
-    )
+    # Four one-row counts, combined by a union and a grouped sum rather than a join.
+    counted = {
+        "rows_read": (raw, F.count("*")),
+        "duplicate_rows": (repeated, F.sum(F.col("_n") - F.when(F.col("_id").isNull(), 0).otherwise(1))),
+        "rows_quarantined": (spark.read.parquet(quarantine_path), F.count("*")),
+        "rows_written": (spark.read.schema(SOURCE_SCHEMAS[name]).parquet(clean_path), F.count("*")),
+    }
+    parts = [rows.agg(value.alias("_n")).select(F.lit(label).alias("_what"), "_n") for label, (rows, value) in counted.items()]
+    return reduce(DataFrame.unionByName, parts).agg(
+        *(F.coalesce(F.sum(F.when(F.col("_what") == label, F.col("_n"))), F.lit(0)).cast("long").alias(label) for label in counted)
+    ).select(F.lit(name).alias("table_name"), *counted)
 
 
 def ingest_source_tables(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
