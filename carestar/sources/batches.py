@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH, COMMIT = "batch_no", "first_batch"
+#: Commits of one call, and the batches that each has at least, unless the caller says otherwise.
+MOST_COMMITS, LEAST_BATCHES = 20, 100
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -36,13 +38,15 @@ def committed_batches(spark: SparkSession, target: str) -> DataFrame:
 
 
 def batch_append(
-    rows: DataFrame, target: str, batch_size: int = 1000, max_batches: int | None = None, batches_per_commit: int = 100
+    rows: DataFrame, target: str, batch_size: int = 1000, max_batches: int | None = None, batches_per_commit: int | None = None
 ) -> int:
     """Append ``rows`` (a Parquet scan) to ``target`` in consecutive batches of ``batch_size``.
 
     Batch n holds the rows at file-order positions [n*batch_size, (n+1)*batch_size) and is
     committed whole or not at all. ``batches_per_commit`` batches share a commit and its files:
     a stop loses at most these, while one file per batch would be far too many for a large table.
+    Each commit looks through all pending rows, so by default there are no more than
+    ``MOST_COMMITS`` of at least ``LEAST_BATCHES`` batches, however large the table is.
     Each commit is a partition folder ``first_batch=n``, written with dynamic partition overwrite,
     so that writing it again replaces it. Batch numbers are stored with the rows and are the
     record of committed batches: a rerun writes only those not yet present. ``max_batches``
@@ -57,6 +61,8 @@ def batch_append(
         pending.unpersist()
         return 0
     end = last + 1 if max_batches is None else min(last + 1, first + max_batches)
+    if batches_per_commit is None:
+        batches_per_commit = max(LEAST_BATCHES, -(-(end - first) // MOST_COMMITS))
     for start in range(first, end, batches_per_commit):
         group = pending.where(F.col(BATCH).between(start, min(start + batches_per_commit, end) - 1))
         (

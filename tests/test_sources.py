@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from carestar.sources import batches
 from carestar.sources.batches import batch_append
-from carestar.sources.ingest import ingest_source_tables
+from carestar.sources.ingest import flag_dangling, ingest_source_tables
 from carestar.sources.tables import SchemaDriftError, check_schema, read_table
 from tests.compare import as_multiset
 
@@ -41,6 +42,21 @@ def test_batches_before_a_stop_stay_committed(spark, sf_dir, scratch, monkeypatc
     assert as_multiset(spark.read.parquet(target).select(*billing.columns).collect()) == as_multiset(billing.collect())
 
 
+def test_large_tables_need_no_more_commits(spark, sf_dir, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_COMMITS", 3)
+    monkeypatch.setattr(batches, "LEAST_BATCHES", 2)
+    billing = read_table(spark, sf_dir, "billing")
+    assert batch_append(billing, f"{scratch}/claims", batch_size=100) > 6
+    stored = spark.read.parquet(f"{scratch}/claims")
+    assert stored.select("first_batch").distinct().count() == 3 and stored.count() == billing.count()
+
+
+def test_rows_without_copies_stay_where_they_are(spark, sf_dir):
+    tables = {name: read_table(spark, sf_dir, name) for name in ("encounters", "billing")}
+    flagged = flag_dangling(tables["billing"], [("encounter_id", "encounters", "encounter_id")], tables, tables["billing"])
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_schema_drift_is_rejected(spark, sf_dir, scratch):
     drifted = read_table(spark, sf_dir, "departments").withColumnRenamed("floor", "level")
     drifted.write.parquet(f"{scratch}/departments.parquet")
