@@ -5,6 +5,9 @@ a word into two disjoint chunks: the edit changes only one, and the other stands
 word at the same place or one letter further. So one side of the join contributes chunks,
 the other its grams at those places. The changed half is cut in the same way once more, so
 that words meet only if they agree in all but about a quarter; the distance decides then.
+
+The number of words grows with the corpus, and a word's keys take several times the room that
+its file suggests. So all joins are merge joins: none of these tables goes through the driver.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def near_words(words: DataFrame) -> DataFrame:
         F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.concat(_agreements(0), _agreements(1))).alias("_key")
     )
     once = (F.length("word") < F.length("other")) | (F.col("word") < F.col("other"))
-    met = chunks.join(grams, "_key").where(once & (F.levenshtein("word", "other", 1) == 1))
+    met = chunks.join(grams.hint("merge"), "_key").where(once & (F.levenshtein("word", "other", 1) == 1))
     return met.select("word", "n", "other", "other_n").distinct()
 
 
@@ -81,7 +84,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        step = stored(reached.join(further, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")), "spelling-roots")
+        step = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")), "spelling-roots")
         reached = step.drop("_moved")
         if step.where("_moved").isEmpty():
             return reached
@@ -101,7 +104,7 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
     best = F.min(F.struct((-F.col("other_n")).alias("_less"), "other"))
     around = both.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("_best"))
-    judged = words.join(around, "word", "left")
+    judged = words.join(around.hint("merge"), "word", "left")
     leads = -F.col("_best._less") >= times * F.col("n")
     judged = stored(
         judged.select(
@@ -111,4 +114,4 @@ def spelling_variants(words: DataFrame, times: int = 2) -> DataFrame:
         "spelling-forms",
     )
     roots = _roots(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

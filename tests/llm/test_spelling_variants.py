@@ -54,3 +54,10 @@ def test_words_are_counted_over_whole_texts(spark):
 
 def test_no_words(spark):
     assert spelling_variants(word_counts(spark.createDataFrame([], "text string"))).count() == 0
+
+
+def test_word_tables_are_never_broadcast(spark):
+    words = spark.createDataFrame([("hospital", 9), ("hospitl", 3), ("hospitul", 1)], "word string, n long")
+    for found in (near_words(words), spelling_variants(words)):
+        found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
