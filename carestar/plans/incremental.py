@@ -100,7 +100,7 @@ def append_bridges(src: SourceTables, path: str, new_keys: DataFrame, dims: dict
         start = max_key(stored, "bridge_id")
         missing = new_keys.join(stored.select("encounter_id"), "encounter_id", "left_anti")
         rows = plan(links, missing, dim).withColumn("bridge_id", F.col("bridge_id") + F.lit(start))
-        rows.write.mode("append").parquet(f"{path}/{name}")
+        append_rows(rows, f"{path}/{name}")
 
 
 def incremental_fact_load(src: SourceTables, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.columns import year_month
 from carestar.operators.changes import changed_rows, replaced, with_new_keys
+from carestar.operators.keys import assign_surrogate_keys
 from carestar.plans import fact as fact_plans
 from carestar.plans.dimensions import DEFAULT_AS_OF
 from carestar.plans.patients import upsert_patient_dimension
@@ -23,6 +24,7 @@ from carestar.plans.star import build_one_dimension
 from carestar.plans.warehouse import DIMENSIONS, run_concurrently
 from carestar.schemas import STAR_SCHEMAS, STAR_TABLES
 from carestar.session import fresh_path
+from carestar.sources.sinks import full_refresh
 from carestar.sources.tables import SourceTables
 from carestar.sources.versions import PART, VersionedTables
 
@@ -55,30 +57,35 @@ class Refresh:
     def read(self, name: str, with_part: bool = False) -> DataFrame:
         return self.tables.read_folders(self.folders[name], with_part)
 
+    def stored_changes(self, name: str, changes: DataFrame) -> DataFrame:
+        path = fresh_path(self.tables.spark, f"changes-{name}")
+        full_refresh(changes, path)
+        return self.tables.spark.read.schema(changes.schema).parquet(path)
+
     def update(self, name: str, fresh: DataFrame) -> None:
         """Bring one table up to date with ``fresh``, its rows without a surrogate key.
 
-        ``fresh`` has the column ``part`` if the table is divided; only parts with a new or
+        Rows of a table that is not stored yet may have their keys already. ``fresh`` has the column ``part`` if the table is divided; only parts with a new or
         changed row are written again, together with the parts such rows leave.
         """
         natural, surrogate, columns = NATURAL_KEYS[name], SURROGATE_KEYS[name], STAR_SCHEMAS[name].fieldNames()
         divided = PART in fresh.columns
         part, order = (F.col(PART), [natural]) if divided else (None, None)
         if name not in self.known:
-            rows = with_new_keys(fresh.withColumn(surrogate, F.lit(None).cast("long")), natural, surrogate, 0) if surrogate else fresh
+            keyed = not surrogate or surrogate in fresh.columns
+            rows = fresh if keyed else assign_surrogate_keys(fresh, natural, surrogate)
             self.folders[name] = self.tables.write(name, rows.select(*columns, *([PART] if divided else [])), part, order)
             self.counts[name] = (self.read(name).count(), 0)
             return
         stored = self.tables.read_folders(self.known[name], with_part=divided)
         ignored = [PART, *(c for c in columns if c.endswith("_key") and c not in ("date_key", "procedure_date_key"))]
         changes = changed_rows(stored, fresh, natural, surrogate, ignored)
+        # Numbering reads its rows more than once; the comparison with the stored table runs once.
+        changes = self.stored_changes(name, changes)
         if surrogate:
             largest = stored.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("m")).first()["m"]
-            changes = with_new_keys(changes, natural, surrogate, largest)
-        # The changes are read several times and must keep the keys they were given.
-        path = fresh_path(self.tables.spark, f"changes-{name}")
-        changes.write.parquet(path)
-        changes = self.tables.spark.read.schema(changes.schema).parquet(path)
+            # The changes are read several times and must keep the keys they were given.
+            changes = self.stored_changes(name, with_new_keys(changes, natural, surrogate, largest))
         total = changes.agg(F.count("*").alias("n"), F.count_if("_added").alias("added"), F.count_if("_changed").alias("changed")).first()
         self.counts[name], self.folders[name] = (total["added"], total["changed"]), dict(self.known[name])
         if not total["n"]:
@@ -116,12 +123,12 @@ def refresh_warehouse(src: SourceTables, root: str, as_of: dt.date = DEFAULT_AS_
     run_concurrently({name: lambda name=name: run.update(name, current_dimension(src, name, as_of, patient_updates)) for name in DIMENSIONS})
     dims = {name: run.read(name) for name in DIMENSIONS}
     month = F.coalesce(year_month("encounter_date"), F.lit(UNDATED))
-    facts = fact_plans.fact_rows(src.encounters, src.providers, src.encounter_diagnoses, src.encounter_procedures, src.billing, dims)
+    facts = fact_plans.fact_rows(src.encounters, src.providers, src.encounter_diagnoses, src.encounter_procedures, src.billing, dims, start=None if "fact_encounters" in run.known else 1)
     run.update("fact_encounters", facts.withColumn(PART, month))
     keys = run.read("fact_encounters").select("encounter_id", "encounter_key", month.alias(PART))
     run_concurrently({
         name: lambda name=name, links=links, dim=dim, plan=plan: run.update(
-            name, plan(src.table(links), keys.drop(PART), dims[dim]).drop("bridge_id").join(keys.drop("encounter_key"), "encounter_id")
+            name, plan(src.table(links), keys, dims[dim], numbered=name not in run.known)
         )
         for name, (links, dim, plan) in BRIDGES.items()
     })

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carestar.sources.sinks import CODEC
+
 SOURCE_DATABASE, STAR_DATABASE = "hospital_source", "hospital_star"
 
 
@@ -21,7 +23,7 @@ def create_database(spark: SparkSession, database: str, schemas: dict[str, T.Str
     spark.sql(f"CREATE DATABASE {database}")
     for name, schema in schemas.items():
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet LOCATION '{root}/{name}'")
+        spark.sql(f"CREATE TABLE {database}.{name} ({columns}) USING parquet OPTIONS (compression '{CODEC}') LOCATION '{root}/{name}'")
 
 
 def fill_table(rows: DataFrame, database: str, name: str) -> None:

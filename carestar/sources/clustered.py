@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.sources.sinks import CODEC
+
 CLUSTER_KEY = "encounter_id"
 CLUSTERED_TABLES = ("fact_encounters", "bridge_encounter_diagnoses", "bridge_encounter_procedures")
 
@@ -28,7 +30,7 @@ def store_clustered(tables: dict[str, DataFrame], database: str, root: str, part
         (
             rows.repartition(parts, CLUSTER_KEY)
             .write.bucketBy(parts, CLUSTER_KEY).sortBy(CLUSTER_KEY)
-            .option("path", f"{root}/{name}").saveAsTable(f"{database}.{name}")
+            .option("compression", CODEC).option("path", f"{root}/{name}").saveAsTable(f"{database}.{name}")
         )
 
 

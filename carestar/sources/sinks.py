@@ -10,16 +10,18 @@ from carestar.functions.columns import year_month
 from carestar.schemas import STAR_SCHEMAS
 
 MONTH = "encounter_month"
+#: Ids and keys take about half the space that Spark's default codec leaves them.
+CODEC = "zstd"
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (rerunning gives the same contents)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=CODEC)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(path, compression=CODEC)
 
 
 def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -39,7 +41,7 @@ def write_month_partitioned_fact(fact: DataFrame, path: str, mode: str = "overwr
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
-        .parquet(path)
+        .parquet(path, compression=CODEC)
     )
 
 

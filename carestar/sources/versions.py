@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.sources.sinks import CODEC
+
 PART = "part"
 #: The only part of a table that isn't divided.
 WHOLE = "all"
@@ -64,7 +66,7 @@ class VersionedTables:
         divided = rows.withColumn(PART, F.lit(WHOLE) if part is None else part)
         if order:
             divided = divided.repartitionByRange(PART, *order).sortWithinPartitions(PART, *order)
-        divided.write.mode("overwrite").partitionBy(PART).parquet(f"{self.root}/{folder}")
+        divided.write.mode("overwrite").partitionBy(PART).parquet(f"{self.root}/{folder}", compression=CODEC)
         if part is None:
             return {WHOLE: f"{folder}/{PART}={WHOLE}"}
         written = self.spark.read.parquet(f"{self.root}/{folder}").select(F.col(PART).cast("string")).distinct().collect()

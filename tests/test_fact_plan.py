@@ -2,6 +2,7 @@
 
 import re
 
+from carestar.plans.fact import bridge_encounter_diagnoses
 from carestar.plans.star import build_dimensions, build_fact
 from carestar.sources.tables import SourceTables
 
@@ -18,3 +19,12 @@ def test_only_ids_are_dealt_out_by_patient(spark, sf_dir):
     by_patient = [columns for key, columns in dealt if key == "patient_id"]
     assert by_patient and not any("discharge_date" in columns for columns in by_patient)
     assert not re.search(r"hashpartitioning\((provider_id|specialty_id|department_id|encounter_type)#\d+L?, \d+\), ENSURE_REQUIREMENTS[^\n]*\n[^\n]*(Filter|Project) [^\n]*discharge_date", plan)
+
+
+def test_unnumbered_bridge_rows_meet_only_their_encounter(spark, sf_dir):
+    src = SourceTables(spark, sf_dir)
+    keys = src.encounters.selectExpr("encounter_id", "encounter_id AS encounter_key", "encounter_type AS part")
+    codes = src.diagnosis_codes.selectExpr("diagnosis_id", "diagnosis_id AS diagnosis_key")
+    rows = bridge_encounter_diagnoses(src.encounter_diagnoses, keys, codes, numbered=False)
+    assert "part" in rows.columns and "bridge_id" not in rows.columns
+    assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
