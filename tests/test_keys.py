@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from carestar.operators.keys import assign_surrogate_keys, lower_median
+from carestar.operators.keys import assign_surrogate_keys, lower_median, value_at
 
 
 def test_keys_are_dense_ranks_whatever_the_partitioning(spark):
@@ -72,3 +72,9 @@ def test_sizing_for_large_inputs(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+
+
+def test_value_at_a_place_across_cells(spark):
+    ids = [5, 7, 2_500_000, 2_500_001, 9_000_000_000]
+    df = spark.createDataFrame([(i,) for i in [*ids[::-1], None]], "id long")
+    assert [value_at(df, "id", place) for place in range(1, 7)] == [*ids, None] and value_at(df, "id", 0) is None
