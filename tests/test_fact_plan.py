@@ -28,3 +28,9 @@ def test_unnumbered_bridge_rows_meet_only_their_encounter(spark, sf_dir):
     rows = bridge_encounter_diagnoses(src.encounter_diagnoses, keys, codes, numbered=False)
     assert "part" in rows.columns and "bridge_id" not in rows.columns
     assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_joins_by_encounter_keep_their_number_of_tasks(spark, sf_dir):
+    src = SourceTables(spark, sf_dir)
+    plan = build_fact(src, build_dimensions(src))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(encounter_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
