@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import age_years
+from carestar.operators.dealing import dealt
 
 #: Dates of one patient move by 1 to this many days, forwards or backwards.
 MOST_DAYS = 182
@@ -36,27 +37,31 @@ def research_extract(
     Codes of patients and encounters are the same whenever ``secret`` is, so extracts can be
     joined by whoever made them; nobody can compute them from the ids without it. ``dims``
     holds dim_patient, dim_specialty, dim_encounter_type, dim_diagnosis and dim_procedure.
-    Rows are dealt out and sorted by encounter code, so their place tells nothing either.
+    The bridges need no numbers of their own rows. Rows are dealt out and sorted by encounter
+    code, so their place tells nothing either; the long codes are written out only after that.
     """
     patient_columns = dims["dim_patient"].select("patient_key", "patient_id", "dob", "gender")
-    dx = bridge_dx.join(dims["dim_diagnosis"].select("diagnosis_key", "icd10_code"), "diagnosis_key")
-    px = bridge_px.join(dims["dim_procedure"].select("procedure_key", "cpt_code"), "procedure_key")
+    dx = bridge_dx.join(F.broadcast(dims["dim_diagnosis"].select("diagnosis_key", "icd10_code")), "diagnosis_key")
+    px = bridge_px.join(F.broadcast(dims["dim_procedure"].select("procedure_key", "cpt_code")), "procedure_key")
     moved = moved_days(secret, F.col("patient_id"))
     age = F.least(age_years("dob", "encounter_date"), F.lit(OLDEST))
     no_codes = F.array().cast("array<string>")
+    encounter_code = keyed_code(secret, "encounter", F.col("encounter_id"))
+    visits = fact.select("encounter_id", "patient_key", "specialty_key", "encounter_type_key", "encounter_date", "discharge_date", "length_of_stay")
     return (
-        fact.join(patient_columns, "patient_key")
-        .join(dims["dim_specialty"].select("specialty_key", "specialty_name"), "specialty_key", "left")
-        .join(dims["dim_encounter_type"].select("encounter_type_key", "encounter_type_name"), "encounter_type_key", "left")
-        .join(dx.groupBy("encounter_key").agg(F.array_sort(F.collect_set("icd10_code")).alias("_icd10")), "encounter_key", "left")
-        .join(px.groupBy("encounter_key").agg(F.array_sort(F.collect_set("cpt_code")).alias("_cpt")), "encounter_key", "left")
+        dealt(visits.join(patient_columns, "patient_key").drop("patient_key"), "encounter_id")
+        .join(dx.groupBy("encounter_id").agg(F.array_sort(F.collect_set("icd10_code")).alias("_icd10")), "encounter_id", "left")
+        .join(px.groupBy("encounter_id").agg(F.array_sort(F.collect_set("cpt_code")).alias("_cpt")), "encounter_id", "left")
+        .repartition(encounter_code)
+        .join(F.broadcast(dims["dim_specialty"].select("specialty_key", "specialty_name")), "specialty_key", "left")
+        .join(F.broadcast(dims["dim_encounter_type"].select("encounter_type_key", "encounter_type_name")), "encounter_type_key", "left")
         .select(
             keyed_code(secret, "patient", F.col("patient_id")).alias("patient_code"),
-            keyed_code(secret, "encounter", F.col("encounter_id")).alias("encounter_code"),
+            encounter_code.alias("encounter_code"),
             F.date_add("encounter_date", moved).alias("encounter_date"), F.date_add("discharge_date", moved).alias("discharge_date"),
             F.when(F.col("dob").isNotNull() & F.col("encounter_date").isNotNull(), age).alias("age"),
             "gender", "specialty_name", "encounter_type_name", "length_of_stay",
             F.coalesce("_icd10", no_codes).alias("icd10_codes"), F.coalesce("_cpt", no_codes).alias("cpt_codes"),
         )
-        .repartition("encounter_code").sortWithinPartitions("encounter_code")
+        .sortWithinPartitions("encounter_code")
     )

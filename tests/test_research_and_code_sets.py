@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from carestar import jobs
 from carestar.plans.code_sets import frequent_code_sets
-from carestar.plans.research import keyed_code, moved_days
+from carestar.plans.research import keyed_code, moved_days, research_extract
+from carestar.plans.star import build_bridges, build_dimensions, build_fact
+from carestar.sources.tables import SourceTables
 
 
 def counted_sets(baskets, one_in):
@@ -74,3 +76,15 @@ def test_extract_keeps_spacing_and_hides_identities(spark, sf_dir):
         else:
             assert found.age <= 90
     assert all(len(days) == 1 for days in moved.values())
+
+
+def test_long_codes_are_written_out_after_the_last_shuffle(spark, sf_dir):
+    src = SourceTables(spark, sf_dir)
+    dims = build_dimensions(src)
+    fact = build_fact(src, dims)
+    bridges = build_bridges(src, fact, dims, numbered=False)
+    assert not any("bridge_id" in b.columns for b in bridges.values())
+    rows = research_extract(fact, dims, *bridges.values(), "made-up secret")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "AS patient_code" in plan[:plan.index("Exchange hashpartitioning")]
+    assert "AS patient_code" not in plan[plan.index("Exchange hashpartitioning"):]
