@@ -3,6 +3,7 @@
 import re
 
 from carestar.plans.checks import check_unique
+from carestar.plans.fact import paid_billing_rollup, single_claims
 from carestar.plans.reports_oltp import diagnosis_procedure_pairs_oltp
 from carestar.sources.tables import SourceTables
 
@@ -23,6 +24,13 @@ def test_ids_are_dealt_out_before_they_are_counted(spark, sf_dir):
         assert not counted_early(df, keys)
 
 
+def test_claims_are_dealt_out_before_copies_are_dropped(spark, sf_dir):
+    billing = SourceTables(spark, sf_dir).billing
+    for df in (single_claims(billing), paid_billing_rollup(billing)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
+
+
 def test_repeated_and_missing_values_of_all_types(spark):
     rows = spark.createDataFrame([(1, "a"), (1, None), (2, None), (None, "b"), (None, "b")], "id long, code string")
     labels = spark.createDataFrame([("x", 7), ("x", 7), (None, 8)], "label string, n int")
